@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Publish task output only at job commit, never task by task.
+COMMIT_AT_JOB_END = {"mapreduce.fileoutputcommitter.algorithm.version": "1"}
+
 
 def sink_parquet(df: DataFrame, path: str) -> None:
     """Replace ``path`` with ``df`` as Parquet; vector columns are written as they are."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").options(**COMMIT_AT_JOB_END).parquet(path)
 
 
 def sink_csv(df: DataFrame, path: str) -> None:
@@ -26,7 +29,7 @@ def sink_csv(df: DataFrame, path: str) -> None:
     a CSV hand-off trims names; :func:`areapanel.functions.text.clean_name`
     does the same for the Parquet hand-off.
     """
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    df.write.mode("overwrite").options(**COMMIT_AT_JOB_END).option("header", "true").csv(path)
 
 
 def sink_text(lines: DataFrame, path: str, order: str = "line_no", text: str = "line") -> None:
@@ -39,6 +42,7 @@ def sink_text(lines: DataFrame, path: str, order: str = "line_no", text: str = "
         .sortWithinPartitions(order)
         .select(F.col(text).alias("value"))
         .write.mode("overwrite")
+        .options(**COMMIT_AT_JOB_END)
         .text(path)
     )
 
@@ -52,6 +56,7 @@ def sink_parquet_by(df: DataFrame, path: str, *partition_cols: str) -> None:
     """
     (
         df.write.mode("overwrite")
+        .options(**COMMIT_AT_JOB_END)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
