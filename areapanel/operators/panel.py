@@ -75,17 +75,17 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     column get distinct, interchangeable positions.
     """
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = df.repartitionByRange(int(n), *order).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(int(n), *order).withColumn("_range_part", F.spark_partition_id())
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+        "_local", F.row_number().over(Window.partitionBy("_range_part").orderBy(*order)))
+    sizes = ranged.groupBy("_range_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
-        "_part",
-        (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+        "_range_part",
+        (F.sum("_size").over(Window.orderBy("_range_part").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"),
     )
     return (
-        local.join(F.broadcast(offsets), "_part")
+        local.join(F.broadcast(offsets), "_range_part")
         .select((F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).alias(name), *df.columns)
     )
 

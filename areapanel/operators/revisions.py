@@ -70,6 +70,17 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
     return best.select(*KEY, "_w.change_kind", "_w.total_ipc_crimes", "_w.revision_id", "_w.published_at")
 
 
+def combine_winners(winners: DataFrame) -> DataFrame:
+    """Reduce several winner sets (say, one per micro-batch) to the winner per key.
+
+    A maximum is order-independent, so the result is the same whatever order
+    the sets arrived in.
+    """
+    best = winners.groupBy(*KEY).agg(
+        F.max(F.struct("published_at", "revision_id", "change_kind", "total_ipc_crimes")).alias("_w"))
+    return best.select(*KEY, "_w.change_kind", "_w.total_ipc_crimes", "_w.revision_id", "_w.published_at")
+
+
 def apply_winners(keyed: DataFrame, winners: DataFrame) -> DataFrame:
     """Apply winning revisions to a keyed table: upserts set or insert, deletes remove.
 

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from areapanel.functions.text import normalize_key
 from areapanel.operators import hotspots
+from areapanel.operators.mapdoc import map_document
 from areapanel.operators import panel as ops
 from areapanel.plans.common import AREA_TOTALS_SQL, PANEL_SQL, sql_key, state_panel, with_clean
+from areapanel.session import fresh_dir
+from areapanel.sources.sinks import sink_text
 from areapanel.sources.tables import read_table
 
 
@@ -88,3 +91,10 @@ def markers_normalized_areas(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MARKERS_NORMALIZED_AREAS_SQL = _markers_sql("key_total", "t.area_key", "t.area_key,")
+
+
+def hotspot_map_document(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The interactive map page (one circle per marker), written as one HTML file; returns its lines."""
+    lines = map_document(present_hotspots(spark, folder))
+    sink_text(lines, out or fresh_dir(spark, "hotspot_map"))
+    return lines
