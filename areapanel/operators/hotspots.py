@@ -2,8 +2,10 @@
 
 The scale (smallest and largest area total) is taken over all areas before
 the gazetteer lookup, so areas the gazetteer lacks still set the colour
-range.  The extrema enter each row as scalar subqueries, which Spark runs
-once and inlines as constants: no join and no shuffle of the totals.
+range.  The area totals (one row per area) are checkpointed once; the
+extrema then enter each row as scalar subqueries over that small table,
+which Spark runs once and inlines as constants, so the raw tables are
+scanned once and the totals are never joined to themselves.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from areapanel.functions.format import intensity_color, marker_radius, minmax_intensity, popup_label
 from areapanel.functions.text import normalize_key
+from areapanel.session import materialize
 
 # A gazetteer larger than this is joined by shuffle instead of broadcast.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -45,7 +48,7 @@ def hotspot_markers(totals: DataFrame, gazetteer: DataFrame, area: str = "state"
     over all non-null areas, 0 when they are all equal; radius, colour and
     popup follow from it.  Several raw spellings with one key give one marker each.
     """
-    areas = totals.where(F.col(area).isNotNull())
+    areas = materialize(totals.where(F.col(area).isNotNull()))
     lo = areas.agg(F.min(total)).scalar()
     hi = areas.agg(F.max(total)).scalar()
     keyed = areas.withColumn("area_key", normalize_key(area)) if key_col else areas

@@ -3,7 +3,8 @@
 The watermark before a delivery is the latest event time among all
 deliveries that arrived strictly earlier, minus an allowed delay.  That is a
 running maximum in arrival order, computed here without collecting the feed
-into one task: rows are range-partitioned on arrival time, each partition
+into one task: rows are range-partitioned on arrival time (the layout is
+checkpointed so both uses below see the same partitions), each partition
 takes a running maximum with a partitioned window, and the maxima of all
 earlier partitions (one row per partition) are broadcast back.
 """
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from areapanel.session import materialize
+
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str, out: str,
                        carried: Column | None = None, partitions: int | None = None) -> DataFrame:
@@ -23,7 +26,8 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out: str,
     """
     n = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order_micros = F.unix_micros(F.col(order_col))
-    ranged = df.repartitionByRange(n, F.col(order_col)).withColumn("_part", F.spark_partition_id())
+    laid_out = materialize(df.repartitionByRange(n, F.col(order_col)))
+    ranged = laid_out.withColumn("_part", F.spark_partition_id())
     local_w = (Window.partitionBy("_part").orderBy(order_micros)
                .rangeBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn("_local_max", F.max(value_col).over(local_w))

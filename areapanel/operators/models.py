@@ -21,6 +21,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from areapanel.session import materialize
+
 REG_PARAM = 0.3
 CLUSTERS = 5
 SEED = 20140101
@@ -34,6 +36,7 @@ def standard_scale(totals: DataFrame, value: str = "total_crimes", out: str = "s
     0 when ``s`` is 0 or undefined (fewer than two rows), as MLlib's
     ``StandardScaler(withMean=True, withStd=True)`` does for a constant column.
     """
+    totals = materialize(totals)
     mean = totals.agg(F.avg(value)).scalar()
     sd = totals.agg(F.stddev_samp(value)).scalar()
     scaled = F.when(sd.isNull() | (sd == 0), F.lit(0.0)).otherwise((F.col(value) - mean) / sd)

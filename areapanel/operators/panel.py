@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areapanel.functions.text import normalize_key
+from areapanel.session import materialize
 
 
 def area_year_totals(clean: DataFrame, area: str = "state", year: str = "year",
@@ -68,26 +69,27 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
                   partitions: int | None = None) -> DataFrame:
     """Number rows 1..n in ``order`` without moving every row into one task.
 
-    Rows are range-partitioned on the order, numbered inside each partition
-    with a partitioned window, and shifted by the row count of all earlier
-    partitions.  Only one count per partition travels to a single task, so the
-    work stays spread however many rows there are.  Rows equal in every order
-    column get distinct, interchangeable positions.
+    Rows are range-partitioned on the order and sorted within each partition,
+    and that layout is checkpointed, so every later read sees the same
+    partitions in the same order.  A row's position is its index inside its
+    partition plus the row count of all earlier partitions; only one count per
+    partition travels to a single task.  Rows equal in every order column get
+    distinct, interchangeable positions.
     """
-    n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = df.repartitionByRange(int(n), *order).withColumn("_range_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range_part").orderBy(*order)))
-    sizes = ranged.groupBy("_range_part").agg(F.count(F.lit(1)).alias("_size"))
+    n = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    part = F.spark_partition_id()
+    tagged = laid_out.select(
+        "*", part.alias("_range_part"),
+        (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias("_local"))
+    sizes = tagged.groupBy("_range_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_range_part",
-        (F.sum("_size").over(Window.orderBy("_range_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
-    )
-    return (
-        local.join(F.broadcast(offsets), "_range_part")
-        .select((F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).alias(name), *df.columns)
-    )
+        F.coalesce(F.sum("_size").over(Window.orderBy("_range_part")
+                                       .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"))
+    return (tagged.join(F.broadcast(offsets), "_range_part")
+            .select((F.col("_offset") + F.col("_local") + F.lit(1)).alias(name), *df.columns))
 
 
 def order_by_total(area: str = "state", total: str = "total_crimes") -> list[Column]:

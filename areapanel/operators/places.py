@@ -115,23 +115,20 @@ def total_mismatches(df: DataFrame, area_col: str, with_metric: bool) -> DataFra
 def subtotal_check(df: DataFrame, area_col: str) -> DataFrame:
     """Per year and measure column: the all-areas subtotal row against the sum of the detail rows.
 
-    One aggregation computes both figures for every column; the result is
-    then turned long, one row per column.
+    Each row is turned long (one value per measure column, exact decimals),
+    then one narrow aggregation per (year, column) takes the subtotal row's
+    value and the sum over detail rows.
     """
     measures = [c for c in df.columns if c not in (area_col, "year")]
     name = F.col(area_col)
-    detail = ~is_subtotal(name)
-    all_areas = F.upper(name) == ALL_AREAS_ROW
-    aggs = []
-    for i, c in enumerate(measures):
-        aggs.append(F.sum(F.when(detail, F.col(c).cast(AMOUNT))).cast(AMOUNT).alias(f"_d{i}"))
-        aggs.append(F.max(F.when(all_areas, F.col(c).cast(AMOUNT))).alias(f"_s{i}"))
-    wide = df.groupBy("year").agg(*aggs)
-    items = [F.struct(F.lit(c).alias("measure_column"), F.col(f"_s{i}").alias("subtotal"),
-                      F.col(f"_d{i}").alias("detail_sum")) for i, c in enumerate(measures)]
-    return wide.select("year", F.explode(F.array(*items)).alias("_c")).select(
-        "year", "_c.measure_column", "_c.subtotal", "_c.detail_sum",
-        (F.col("_c.subtotal") == F.col("_c.detail_sum")).alias("matches"))
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("measure_column"), F.col(c).cast(AMOUNT).alias("v"))
+                                for c in measures]))
+    long = df.select("year", (~is_subtotal(name)).alias("_detail"),
+                     (F.upper(name) == ALL_AREAS_ROW).alias("_all"), cells.alias("_c"))
+    checked = long.groupBy("year", "_c.measure_column").agg(
+        F.max(F.when(F.col("_all"), F.col("_c.v"))).alias("subtotal"),
+        F.sum(F.when(F.col("_detail"), F.col("_c.v"))).cast(AMOUNT).alias("detail_sum"))
+    return checked.withColumn("matches", F.col("subtotal") == F.col("detail_sum"))
 
 
 def share_by_offence(long: DataFrame) -> DataFrame:

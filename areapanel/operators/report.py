@@ -1,6 +1,7 @@
 """The summary report as an ordered DataFrame of lines.
 
-Lines are built from the panel with native string formatting and numbered
+The panel (one row per area and year) is checkpointed once, since every
+section reads it.  Lines are built with native string formatting and numbered
 with :func:`areapanel.operators.panel.with_position`; the only single-task
 step is writing the finished lines (a few per area and year) to one file.
 """
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from areapanel.functions.format import format_count
 from areapanel.operators.panel import area_totals, overall_stats, top_k_areas, with_position, yearly_totals
 from areapanel.operators.prepare import union_by_name
+from areapanel.session import materialize
 
 # Words of the report's data lines; the period and numbers are filled in from the data.
 OVERALL_LABELS = (
@@ -34,6 +36,7 @@ def summary_lines(panel: DataFrame, area: str = "state", year: str = "year", tot
     the period runs from the smallest to the largest non-null year.  Numbers are
     truncated toward zero and printed with thousands separators.
     """
+    panel = materialize(panel)
     first = panel.agg(F.min(year)).scalar()
     last = panel.agg(F.max(year)).scalar()
     stats = overall_stats(panel, total)

@@ -16,7 +16,7 @@ from areapanel.operators.mapdoc import map_document
 from areapanel.operators import panel as ops
 from areapanel.plans.common import AREA_TOTALS_SQL, PANEL_SQL, sql_key, state_panel, with_clean
 from areapanel.session import fresh_dir
-from areapanel.sources.sinks import sink_text
+from areapanel.sources.sinks import read_parquet, sink_parquet, sink_text
 from areapanel.sources.tables import read_table
 
 
@@ -94,7 +94,9 @@ MARKERS_NORMALIZED_AREAS_SQL = _markers_sql("key_total", "t.area_key", "t.area_k
 
 
 def hotspot_map_document(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The interactive map page (one circle per marker), written as one HTML file; returns its lines."""
-    lines = map_document(present_hotspots(spark, folder))
-    sink_text(lines, out or fresh_dir(spark, "hotspot_map"))
+    """The interactive map page (one circle per marker) as one HTML file; returns its lines as written."""
+    root = out or fresh_dir(spark, "hotspot_map")
+    sink_parquet(map_document(present_hotspots(spark, folder)), f"{root}/lines")
+    lines = read_parquet(spark, f"{root}/lines", "line_no int, line string")
+    sink_text(lines, f"{root}/page")
     return lines

@@ -16,7 +16,7 @@ from areapanel.operators import panel as ops
 from areapanel.operators.prepare import union_by_name
 from areapanel.plans.common import PANEL_SQL, clean_table, sql_key, state_panel, with_clean
 from areapanel.plans.maps import present_hotspots
-from areapanel.session import ensure_checkpoint_dir, fresh_dir
+from areapanel.session import fresh_dir, materialize
 from areapanel.sources.sinks import read_parquet, sink_parquet
 
 CLUSTERED_SCHEMA = "state string, total_crimes double, scaled double, cluster int"
@@ -42,8 +42,7 @@ FROM t, (SELECT avg(total_crimes) AS mu, stddev_samp(total_crimes) AS sd FROM t)
 
 def clustered_areas(panel: DataFrame) -> DataFrame:
     """Five k-means clusters of the scaled area totals, numbered by ascending centre."""
-    ensure_checkpoint_dir(panel.sparkSession)
-    scaled = scaled_area_totals(panel).checkpoint()
+    scaled = materialize(scaled_area_totals(panel))
     return models.kmeans_clusters(scaled).select("state", "total_crimes", "scaled", "cluster")
 
 
@@ -61,8 +60,7 @@ def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_areas_as_reference(spark: SparkSession, folder: str) -> DataFrame:
     """k-means with MLlib's defaults (no seed, 20 iterations), labels left as the fit returns them."""
-    ensure_checkpoint_dir(spark)
-    scaled = scaled_area_totals(state_panel(spark, folder)).checkpoint()
+    scaled = materialize(scaled_area_totals(state_panel(spark, folder)))
     return models.kmeans_reference_labels(scaled).select("state", "total_crimes", "scaled", "cluster")
 
 
@@ -135,7 +133,8 @@ FROM line, (SELECT range AS year FROM range(2015, 2021)) g""",
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Score the pooled trend fitted on 2001-2012 against the 2013 and 2014 panel rows."""
     panel = state_panel(spark, folder)
-    line = models.pooled_ridge_line(training_rows(panel, 2001, 2012))
+    panel = materialize(panel)
+    line = materialize(models.pooled_ridge_line(training_rows(panel, 2001, 2012)))
     slope = line.select("slope").scalar()
     intercept = line.select("intercept").scalar()
     scored = panel.where(F.col("state").isNotNull() & F.col("year").isin(2013, 2014)).select(

@@ -37,3 +37,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_root(spark))
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used for small intermediates that several later steps read (area totals,
+    the panel, a fitted line), so the raw tables are scanned once, and for a
+    partitioning that later steps must see exactly as it was computed.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
