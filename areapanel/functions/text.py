@@ -10,8 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-# Outer white space: spaces, tabs and line breaks at either end.
-OUTER_WHITESPACE = r"^\s+|\s+$"
+# Outer white space: the characters of the regular-expression class \s
+# (space, tab, line feed, carriage return, form feed, vertical tab).
+WHITESPACE_CHARS = " \t\n\r\f\u000b"
 # A decimal number such as 1234, 1234.0 or -7.5 (after outer white space is gone).
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # A whole number such as 2013 or 0012.
@@ -23,8 +24,12 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_outer(c: Column | str) -> Column:
-    """Remove outer white space; unlike ``trim`` this also removes tabs and line breaks."""
-    return F.regexp_replace(_col(c), OUTER_WHITESPACE, "")
+    """Remove outer white space: tabs and line breaks too, not only spaces as plain ``trim`` does.
+
+    ``trim`` with an explicit character set runs without a regular-expression
+    engine, which matters on every name of every row.
+    """
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def clean_name(c: Column | str) -> Column:

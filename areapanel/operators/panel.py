@@ -145,3 +145,26 @@ def normalized_area_panel(clean: DataFrame, area: str = "state", year: str = "ye
             .groupBy("area_key", year)
             .agg(F.sum(value).cast("double").alias("total_crimes"),
                  F.count_distinct(F.col(area)).alias("n_spellings")))
+
+
+def year_over_year(panel: DataFrame, area: str = "state", year: str = "year",
+                   total: str = "total_crimes") -> DataFrame:
+    """Per area and year: the previous reported year's total, the change and the growth rate.
+
+    The window is partitioned by area, so each area's years are ordered in
+    its own task.  ``previous_total`` is null when the year before is not
+    reported (gaps are not filled); the growth rate is null then and when the
+    previous total is 0.
+    """
+    w = Window.partitionBy(area).orderBy(year)
+    prev_year = F.lag(year).over(w)
+    prev_total = F.lag(total).over(w)
+    consecutive = prev_year == F.col(year) - 1
+    rows = panel.where(F.col(area).isNotNull() & F.col(year).isNotNull())
+    return rows.select(
+        area, year, total,
+        F.when(consecutive, prev_total).alias("previous_total")).select(
+        "*",
+        (F.col(total) - F.col("previous_total")).alias("change"),
+        F.when(F.col("previous_total") != 0,
+               (F.col(total) - F.col("previous_total")) / F.col("previous_total")).alias("growth"))

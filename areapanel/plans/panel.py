@@ -142,3 +142,17 @@ def normalized_area_panel(spark: SparkSession, folder: str) -> DataFrame:
 NORMALIZED_AREA_PANEL_SQL = with_clean(
     f"SELECT {sql_key('state')} AS area_key, year, SUM(total_ipc_crimes) AS total_crimes, "
     "CAST(COUNT(DISTINCT state) AS BIGINT) AS n_spellings FROM clean GROUP BY 1, 2")
+
+
+def panel_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw area and year: change and growth against the previous reported year."""
+    return ops.year_over_year(state_panel(spark, folder))
+
+
+PANEL_YEAR_OVER_YEAR_SQL = with_clean(
+    """SELECT state, year, total_crimes, previous_total, total_crimes - previous_total AS change,
+       CASE WHEN previous_total <> 0 THEN (total_crimes - previous_total) / previous_total END AS growth
+FROM (SELECT state, year, total_crimes,
+             CASE WHEN LAG(year) OVER (PARTITION BY state ORDER BY year) = year - 1
+                  THEN LAG(total_crimes) OVER (PARTITION BY state ORDER BY year) END AS previous_total
+      FROM panel WHERE state IS NOT NULL AND year IS NOT NULL)""", PANEL_SQL)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from areapanel.operators import prepare, quality
 from areapanel.plans.common import (
@@ -137,3 +138,18 @@ AREA_DRIFT_2014_SQL = with_clean(f"""SELECT district, list_min(a) AS area_2013,
   FROM clean WHERE year IN (2013, 2014) GROUP BY 1)
 WHERE len(a) > 0 AND len(b) > 0 AND a <> b""")
 
+
+
+def release_quarantine_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Per release and reason: rejected rows and distinct raw values, to size the clean-up work."""
+    rejected = prepare.rejected_rows(read_releases(spark, folder))
+    return rejected.groupBy("release", "reason").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("raw_value").alias("distinct_values"))
+
+
+RELEASE_QUARANTINE_BY_REASON_SQL = f"""WITH {CANONICAL_CTE},
+r AS (SELECT release, raw_value,
+             CASE WHEN raw_value IS NULL OR {sql_strip('raw_value')} = '' THEN 'missing' ELSE 'not_numeric' END AS reason
+      FROM canon WHERE total_ipc_crimes IS NULL)
+SELECT release, reason, CAST(COUNT(*) AS BIGINT) AS n_rows, CAST(COUNT(DISTINCT raw_value) AS BIGINT) AS distinct_values
+FROM r GROUP BY release, reason"""

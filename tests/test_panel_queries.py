@@ -26,6 +26,7 @@ CASES = [
     (maps.present_hotspots, maps.PRESENT_HOTSPOTS_SQL, False),
     (maps.markers_normalized_areas, maps.MARKERS_NORMALIZED_AREAS_SQL, False),
     (report.present_summary_report, report.PRESENT_SUMMARY_REPORT_SQL, False),
+    (panel.panel_year_over_year, panel.PANEL_YEAR_OVER_YEAR_SQL, False),
 ]
 
 

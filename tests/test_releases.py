@@ -18,6 +18,7 @@ CASES = [
     (q.overlapping_release_keys, q.OVERLAPPING_RELEASE_KEYS_SQL),
     (q.subarea_year_gaps, q.SUBAREA_YEAR_GAPS_SQL),
     (q.area_drift_2014, q.AREA_DRIFT_2014_SQL),
+    (q.release_quarantine_by_reason, q.RELEASE_QUARANTINE_BY_REASON_SQL),
 ]
 
 
