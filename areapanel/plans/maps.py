@@ -53,8 +53,12 @@ UNMATCHED_AREAS_SQL = with_clean(
     PANEL_SQL, AREA_TOTALS_SQL)
 
 
-def present_hotspots(spark: SparkSession, folder: str) -> DataFrame:
-    """One styled marker per raw area found in the gazetteer.
+MARKER_SCHEMA = ("state string, area_key string, lat double, lon double, total double, intensity double, "
+                 "radius double, color string, popup string")
+
+
+def hotspot_table(spark: SparkSession, folder: str) -> DataFrame:
+    """One styled marker per raw area found in the gazetteer (not yet written).
 
     The colour scale runs from the smallest to the largest total over all
     areas, matched or not.
@@ -62,6 +66,13 @@ def present_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     return hotspots.hotspot_markers(_raw_area_totals(spark, folder), gazetteer(spark, folder))
 
 
+def present_hotspots(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the map-ready marker table and return it as written."""
+    out = out or fresh_dir(spark, "markers")
+    sink_parquet(hotspot_table(spark, folder), out)
+    return read_parquet(spark, out, MARKER_SCHEMA)
+
+
 def _markers_sql(totals_cte: str, key_expr: str, area_cols: str) -> str:
     return with_clean(
         f"""SELECT {area_cols} g.lat, g.lon, t.total_crimes AS total,
@@ -96,7 +107,7 @@ MARKERS_NORMALIZED_AREAS_SQL = _markers_sql("key_total", "t.area_key", "t.area_k
 def hotspot_map_document(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The interactive map page (one circle per marker) as one HTML file; returns its lines as written."""
     root = out or fresh_dir(spark, "hotspot_map")
-    sink_parquet(map_document(present_hotspots(spark, folder)), f"{root}/lines")
+    sink_parquet(map_document(hotspot_table(spark, folder)), f"{root}/lines")
     lines = read_parquet(spark, f"{root}/lines", "line_no int, line string")
     sink_text(lines, f"{root}/page")
     return lines

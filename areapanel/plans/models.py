@@ -15,7 +15,7 @@ from areapanel.operators import hotspots, models
 from areapanel.operators import panel as ops
 from areapanel.operators.prepare import union_by_name
 from areapanel.plans.common import PANEL_SQL, clean_table, sql_key, state_panel, with_clean
-from areapanel.plans.maps import present_hotspots
+from areapanel.plans.maps import hotspot_table
 from areapanel.session import fresh_dir, materialize
 from areapanel.sources.sinks import read_parquet, sink_parquet
 
@@ -67,7 +67,7 @@ def cluster_areas_as_reference(spark: SparkSession, folder: str) -> DataFrame:
 def markers_with_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Hotspot markers carrying their area's cluster, for colouring the map by cluster."""
     clusters = cluster_areas(spark, folder).select("state", "cluster")
-    markers = present_hotspots(spark, folder)
+    markers = hotspot_table(spark, folder)
     return markers.join(hotspots.bounded_broadcast(clusters), "state").select(
         "state", "area_key", "lat", "lon", "total", "intensity", "cluster")
 

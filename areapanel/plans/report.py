@@ -6,11 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areapanel.operators.report import summary_lines
 from areapanel.plans.common import AREA_TOTALS_SQL, PANEL_SQL, state_panel, with_clean
+from areapanel.session import fresh_dir
+from areapanel.sources.sinks import read_parquet, sink_parquet, sink_text
 
 
-def present_summary_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Report lines: period and overall statistics, top ten areas, yearly totals."""
-    return summary_lines(state_panel(spark, folder))
+REPORT_SCHEMA = "line_no int, section string, line string"
+
+
+def present_summary_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Report lines (period and overall statistics, top ten areas, yearly totals).
+
+    The lines are written as a table and as one text file in line order; the
+    table is returned as written.
+    """
+    root = out or fresh_dir(spark, "report")
+    sink_parquet(summary_lines(state_panel(spark, folder)), f"{root}/lines")
+    lines = read_parquet(spark, f"{root}/lines", REPORT_SCHEMA)
+    sink_text(lines, f"{root}/text")
+    return lines
 
 
 def _fmt(expr: str) -> str:

@@ -35,3 +35,20 @@ CASES = [
 def test_query_matches_sql(spark, request, which, query, sql, ordered):
     folder = request.getfixturevalue(which)
     assert_same_rows(query(spark, folder), folder, sql, ordered)
+
+
+def test_report_and_markers_are_written(spark, small_dir):
+    import glob
+    import tempfile
+
+    from tests.oracle import duckdb_rows
+
+    root = tempfile.mkdtemp(prefix="areapanel-present-")
+    lines = report.present_summary_report(spark, small_dir, f"{root}/report")
+    text_files = glob.glob(f"{root}/report/text/part-*")
+    assert len(text_files) == 1
+    with open(text_files[0]) as f:
+        assert f.read().splitlines() == duckdb_rows(small_dir, report.PRESENT_SUMMARY_REPORT_SQL).line.tolist()
+    assert lines.count() == len(duckdb_rows(small_dir, report.PRESENT_SUMMARY_REPORT_SQL))
+    markers = maps.present_hotspots(spark, small_dir, f"{root}/markers")
+    assert spark.read.parquet(f"{root}/markers").count() == markers.count() > 0
