@@ -14,8 +14,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
@@ -43,8 +43,35 @@ def standard_scale(totals: DataFrame, value: str = "total_crimes", out: str = "s
     return totals.withColumn(out, scaled)
 
 
+def assemble_features(df: DataFrame, columns: list[str], out: str = "_features") -> DataFrame:
+    """Pack numeric columns into one ML vector column; a null input fails the job."""
+    return VectorAssembler(inputCols=list(columns), outputCol=out).transform(df)
+
+
 def _features(df: DataFrame, column: str, out: str) -> DataFrame:
-    return VectorAssembler(inputCols=[column], outputCol=out).transform(df)
+    return assemble_features(df, [column], out)
+
+
+def standard_scale_mllib(totals: DataFrame, value: str = "total_crimes", out: str = "scaled") -> DataFrame:
+    """The same z-score through MLlib: ``VectorAssembler`` then ``StandardScaler(withMean, withStd)``."""
+    vec = _features(totals, value, "_scale_in")
+    model = StandardScaler(inputCol="_scale_in", outputCol="_scale_out", withMean=True, withStd=True).fit(vec)
+    return model.transform(vec).withColumn(out, vector_to_array("_scale_out")[0]).drop("_scale_in", "_scale_out")
+
+
+def kmeans_fit(scaled: DataFrame, feature: str = "scaled", k: int = CLUSTERS, seed: int = SEED,
+               max_iter: int = 100, key: str = "state") -> KMeansModel:
+    """Fit MLlib k-means on one feature, input laid out by ``key`` so the fit repeats run to run."""
+    laid_out = scaled.repartition(KMEANS_PARTITIONS, key).sortWithinPartitions(key)
+    vec = _features(laid_out, feature, "_kmeans_features")
+    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_kmeans_features",
+                  predictionCol="_raw_cluster", initMode="k-means||").fit(vec)
+
+
+def kmeans_assign(df: DataFrame, model: KMeansModel, feature: str = "scaled", out: str = "_raw_cluster") -> DataFrame:
+    """Add the id of the nearest centre of a fitted model."""
+    vec = _features(df, feature, "_kmeans_features")
+    return model.transform(vec).drop("_kmeans_features").withColumnRenamed("_raw_cluster", out)
 
 
 def kmeans_clusters(scaled: DataFrame, key: str = "state", feature: str = "scaled", k: int = CLUSTERS,
@@ -59,11 +86,8 @@ def kmeans_clusters(scaled: DataFrame, key: str = "state", feature: str = "scale
     """
     distinct_values = scaled.select(feature).distinct().count()
     k_eff = max(1, min(k, distinct_values))
-    laid_out = (scaled.repartition(KMEANS_PARTITIONS, key).sortWithinPartitions(key))
-    vec = _features(laid_out, feature, "_kmeans_features")
-    model = KMeans(k=k_eff, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_kmeans_features",
-                   predictionCol="_raw_cluster", initMode="k-means||").fit(vec)
-    assigned = model.transform(vec).drop("_kmeans_features")
+    model = kmeans_fit(scaled, feature, k_eff, seed, max_iter, key)
+    assigned = kmeans_assign(scaled, model, feature, "_raw_cluster")
     return renumber_by_centre(assigned, "_raw_cluster", feature, out)
 
 
@@ -75,17 +99,21 @@ def renumber_by_centre(assigned: DataFrame, raw: str, feature: str, out: str = "
     return assigned.join(F.broadcast(numbered), raw).drop(raw)
 
 
-def kmeans_reference_labels(scaled: DataFrame, feature: str = "scaled", k: int = CLUSTERS,
-                            out: str = "cluster") -> DataFrame:
-    """MLlib k-means exactly as configured by default: no seed, 20 iterations, tolerance 1e-4.
+def kmeans_default_labels(totals: DataFrame, value: str = "total_crimes", k: int = CLUSTERS,
+                          out: str = "cluster") -> DataFrame:
+    """Assemble, scale with MLlib's ``StandardScaler`` and cluster with k-means at its defaults.
 
-    The default seed is derived from the estimator's class name, so the labels
-    follow Python's string hashing and the input partitioning; they are not
-    renumbered.
+    No seed is set (20 iterations, tolerance 1e-4): the default seed comes
+    from the estimator's class name through Python's string hashing, so labels
+    follow ``PYTHONHASHSEED`` and the input partitioning, and are not renumbered.
+    Returns the totals with ``scaled`` and ``cluster``.
     """
-    vec = _features(scaled, feature, "_kmeans_features")
-    model = KMeans(k=k, featuresCol="_kmeans_features", predictionCol=out).fit(vec)
-    return model.transform(vec).drop("_kmeans_features")
+    vec = _features(totals, value, "features")
+    scaled = StandardScaler(inputCol="features", outputCol="scaledFeatures", withMean=True,
+                            withStd=True).fit(vec).transform(vec)
+    model = KMeans(k=k, featuresCol="scaledFeatures", predictionCol=out).fit(scaled)
+    return (model.transform(scaled).withColumn("scaled", vector_to_array("scaledFeatures")[0])
+            .drop("features", "scaledFeatures"))
 
 
 def cluster_profiles(clustered: DataFrame, cluster: str = "cluster", total: str = "total_crimes",
@@ -158,6 +186,15 @@ def forecast(lines: DataFrame, first: int = 2015, last: int = 2020, by: list[str
                     "n_train"))
 
 
+def actual_and_predicted(panel: DataFrame, forecast_rows: DataFrame, area: str = "state",
+                         total: str = "total_crimes") -> DataFrame:
+    """History as ``(area, year, actual, predicted = actual)`` plus forecast rows with null area and actual."""
+    history = panel.select(area, "year", F.col(total).alias("actual"), F.col(total).alias("predicted"))
+    future = forecast_rows.select(F.lit(None).cast("string").alias(area), "year",
+                                  F.lit(None).cast("double").alias("actual"), F.col("prediction").alias("predicted"))
+    return history.unionByName(future)
+
+
 def ridge_fit_mllib(train: DataFrame, x: str = "year", y: str = "total_crimes",
                     reg_param: float = REG_PARAM) -> LinearRegressionModel:
     """MLlib's ``LinearRegression(regParam=0.3)`` on the centred year, as a model object."""

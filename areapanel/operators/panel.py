@@ -65,6 +65,16 @@ def filter_year_range(df: DataFrame, first: int = 2001, last: int = 2014, year:
     return df.where(F.col(year).between(first, last))
 
 
+def project_columns(df: DataFrame, *columns: str) -> DataFrame:
+    """Narrow to the given columns (model inputs or outputs); the scan reads only these."""
+    return df.select(*columns)
+
+
+def sort_by_keys(df: DataFrame, *keys: str) -> DataFrame:
+    """Ascending sort by the keys, nulls first (a range-partitioned total sort)."""
+    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+
+
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
                   partitions: int | None = None) -> DataFrame:
     """Number rows 1..n in ``order`` without moving every row into one task.
@@ -97,6 +107,11 @@ def order_by_total(area: str = "state", total: str = "total_crimes") -> list[Col
     return [F.col(total).desc(), F.col(area).asc()]
 
 
+def sort_by_total(totals: DataFrame, area: str = "state", total: str = "total_crimes") -> DataFrame:
+    """Non-null areas, largest total first, ties by area name."""
+    return totals.where(F.col(area).isNotNull()).orderBy(*order_by_total(area, total))
+
+
 def top_k_areas(totals: DataFrame, k: int = 10, area: str = "state", total: str = "total_crimes",
                 rank: str = "rank") -> DataFrame:
     """The k largest non-null areas, numbered 1..k; tied areas get distinct ranks by name.
@@ -110,6 +125,11 @@ def top_k_areas(totals: DataFrame, k: int = 10, area: str = "state", total: str
         area, total)
 
 
+def rank_areas(totals: DataFrame, k: int = 10, area: str = "state", total: str = "total_crimes") -> DataFrame:
+    """``(rank, area, total)`` of the top ``k`` areas; tied areas get distinct consecutive ranks."""
+    return top_k_areas(totals, k, area, total)
+
+
 def areas_by_total(totals: DataFrame, area: str = "state", total: str = "total_crimes",
                    position: str = "position") -> DataFrame:
     """All non-null areas, largest total first, numbered from 1."""

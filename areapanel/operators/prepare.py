@@ -105,6 +105,15 @@ def conform_release(df: DataFrame, mapping: dict[str, str] = RELEASE_HEADERS, st
     return named.select(*_typed_columns(named, strict=strict))
 
 
+def cast_columns(df: DataFrame, strict: bool = False) -> DataFrame:
+    """Type a canonical-named release: measure to double (text must be a decimal number), year to int.
+
+    With ``strict`` a non-numeric, non-null measure fails the job instead of becoming null.
+    """
+    return df.select(*_typed_columns(df, raw=True, strict=strict),
+                     *[c for c in df.columns if c not in KEPT_COLUMNS])
+
+
 def union_by_name(*dfs: DataFrame) -> DataFrame:
     """Bag union by column name; missing columns become null and repeats stay."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
@@ -126,6 +135,12 @@ def clean_rows(releases: dict[str, DataFrame] | list[DataFrame],
     return drop_null_measure(union_by_name(*[conform_release(df, mapping, strict) for df in frames]))
 
 
+def prepare_clean_table(releases: dict[str, DataFrame] | list[DataFrame],
+                        mapping: dict[str, str] = RELEASE_HEADERS, strict: bool = False) -> DataFrame:
+    """Differing releases in, ``(state, district, year, total_ipc_crimes)`` out: see :func:`clean_rows`."""
+    return clean_rows(releases, mapping, strict)
+
+
 def canonical_release_rows(releases: dict[str, DataFrame], mapping: dict[str, str] = RELEASE_HEADERS) -> DataFrame:
     """Every release row under canonical names with its release, before any filter.
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from areapanel.operators import hotspots, models
 from areapanel.operators import panel as ops
-from areapanel.operators.prepare import union_by_name
 from areapanel.plans.common import PANEL_SQL, clean_table, sql_key, state_panel, with_clean
 from areapanel.plans.maps import hotspot_table
 from areapanel.session import fresh_dir, materialize
@@ -60,8 +59,8 @@ def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_areas_as_reference(spark: SparkSession, folder: str) -> DataFrame:
     """k-means with MLlib's defaults (no seed, 20 iterations), labels left as the fit returns them."""
-    scaled = materialize(scaled_area_totals(state_panel(spark, folder)))
-    return models.kmeans_reference_labels(scaled).select("state", "total_crimes", "scaled", "cluster")
+    totals = materialize(ops.area_totals(state_panel(spark, folder)))
+    return models.kmeans_default_labels(totals).select("state", "total_crimes", "scaled", "cluster")
 
 
 def markers_with_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,13 +112,8 @@ FORECAST_2015_2020_SQL = with_clean(
 
 def history_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Panel rows as (state, year, actual, predicted = actual) plus the six forecast rows."""
-    panel = state_panel(spark, folder)
-    history = panel.select("state", "year", F.col("total_crimes").alias("actual"),
-                           F.col("total_crimes").alias("predicted"))
-    future = forecast_table(panel).select(
-        F.lit(None).cast("string").alias("state"), "year", F.lit(None).cast("double").alias("actual"),
-        F.col("prediction").alias("predicted"))
-    return union_by_name(history, future)
+    panel = materialize(state_panel(spark, folder))
+    return models.actual_and_predicted(panel, forecast_table(panel))
 
 
 HISTORY_AND_FORECAST_SQL = with_clean(

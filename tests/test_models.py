@@ -128,3 +128,21 @@ def test_reference_clusters_have_labels(spark, small_dir):
     got = plans.cluster_areas_as_reference(spark, small_dir)
     assert got.where(F.col("cluster").isNull()).count() == 0
     assert got.select("cluster").distinct().count() <= 5
+
+
+def test_mllib_scaler_agrees_with_sql_scaling(spark, small_dir):
+    totals = plans.scaled_area_totals(plans.state_panel(spark, small_dir))
+    ml = models.standard_scale_mllib(totals.drop("scaled"), out="ml")
+    for r in totals.join(ml.select("state", "ml"), totals.state.eqNullSafe(ml.state)).collect():
+        assert r.scaled == pytest.approx(r.ml, abs=1e-9)
+
+
+def test_kmeans_fit_and_assign(spark):
+    df = spark.createDataFrame([(f"s{i}", float(v)) for i, v in enumerate([0, 0.1, 5, 5.2, 9])],
+                               "state string, scaled double")
+    model = models.kmeans_fit(df, k=3)
+    got = models.kmeans_assign(df, model, out="c").collect()
+    groups = {}
+    for r in got:
+        groups.setdefault(r.c, set()).add(r.state)
+    assert sorted(map(sorted, groups.values())) == [["s0", "s1"], ["s2", "s3"], ["s4"]]
