@@ -15,17 +15,9 @@ from pyspark.sql import functions as F
 
 from areapanel.functions.format import intensity_color, marker_radius, minmax_intensity, popup_label
 from areapanel.functions.text import normalize_key
+from areapanel.operators.joins import bounded_broadcast
 from areapanel.session import materialize
 
-# A gazetteer larger than this is joined by shuffle instead of broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking the row count; larger inputs join by shuffle."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def gazetteer_join(df: DataFrame, gazetteer: DataFrame, key: str = "area_key",
                    name: str = "name", how: str = "inner") -> DataFrame:
     """Equi-join on the normalised key; ``inner`` drops areas the gazetteer lacks."""

@@ -1,0 +1,14 @@
+"""Joins against small sides, broadcast only after their size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A side larger than this many rows is joined by shuffle instead of broadcast.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast only after counting at most ``max_rows + 1`` rows; larger inputs shuffle."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -21,6 +21,7 @@ from areapanel.operators.panel import area_totals, area_year_totals
 from areapanel.operators.prepare import CLEAN_SCHEMA, clean_rows
 from areapanel.operators.report import summary_lines
 from areapanel.operators import hotspots
+from areapanel.operators.joins import bounded_broadcast
 from areapanel.plans.models import CLUSTERED_SCHEMA, FORECAST_SCHEMA, clustered_areas, forecast_table
 from areapanel.plans.common import with_clean
 from areapanel.session import fresh_dir
@@ -143,7 +144,8 @@ def read_markers(spark: SparkSession, outputs: StageOutputs) -> DataFrame:
 
 def write_clean_by_year(clean: DataFrame, out: str) -> None:
     """Write one folder per year, replacing only the years present in ``clean``."""
-    sink_parquet_by(clean.select("state", "district", "year", "total_ipc_crimes"), out, "year")
+    sink_parquet_by(clean.select("state", "district", "year", "total_ipc_crimes"), out, "year",
+                    cluster_by=("state", "district"))
 
 
 def read_clean_by_year(spark: SparkSession, path: str) -> DataFrame:
@@ -161,9 +163,11 @@ def refresh_panel_years(stored_panel: str, all_clean: DataFrame, new_clean: Data
     """Recompute the stored panel for the years ``new_clean`` touches; other year folders stay.
 
     The touched years are found by a semi-join (null-safe, so a null year is a
-    year too), so no list of years passes through the driver.
+    year too), so no list of years passes through the driver.  The year set is
+    broadcast after a size check: shuffling the clean rows by year instead
+    would put each year's rows into one task.
     """
-    touched = new_clean.select(F.col("year").alias("_touched_year")).distinct()
+    touched = bounded_broadcast(new_clean.select(F.col("year").alias("_touched_year")).distinct())
     affected = all_clean.join(touched, F.col("year").eqNullSafe(F.col("_touched_year")), "left_semi")
     sink_parquet_by(area_year_totals(affected), stored_panel, "year")
 

@@ -47,13 +47,22 @@ def sink_text(lines: DataFrame, path: str, order: str = "line_no", text: str = "
     )
 
 
-def sink_parquet_by(df: DataFrame, path: str, *partition_cols: str) -> None:
+def sink_parquet_by(df: DataFrame, path: str, *partition_cols: str,
+                    cluster_by: tuple[str, ...] = ()) -> None:
     """Write one folder per value of ``partition_cols`` and replace only the folders written.
 
     Dynamic partition overwrite leaves folders for values absent from ``df``
     untouched, so re-loading one release rewrites only its own years.  Null
     values land in Spark's default-partition folder.
+
+    With ``cluster_by`` the rows are first range-partitioned on the folder
+    columns and then those columns, so each task holds a slice of one folder
+    (a large folder is split over several tasks by the secondary columns) and
+    writes one file, instead of every task writing a small file into every
+    folder.
     """
+    if cluster_by:
+        df = df.repartitionByRange(*partition_cols, *cluster_by)
     (
         df.write.mode("overwrite")
         .options(**COMMIT_AT_JOB_END)
