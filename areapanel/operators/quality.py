@@ -14,17 +14,21 @@ def overlapping_keys(canonical: DataFrame) -> DataFrame:
     The key is (state, district) normalised, plus year; rows with a null key
     part or no numeric measure are left out.  ``exact_repeats`` counts rows
     that repeat an earlier (release, raw state, raw district, year, value).
+    Distinct rows are counted by a first aggregation, which combines repeats
+    on the map side, so the per-key step sees each distinct row once.
     """
     rows = canonical.where(F.col("total_ipc_crimes").isNotNull()).select(
         "release", "state", "district", "year", "total_ipc_crimes",
         normalize_key("state").alias("k_state"), normalize_key("district").alias("k_district"))
     rows = rows.where(F.col("k_state").isNotNull() & F.col("k_district").isNotNull() & F.col("year").isNotNull())
-    grouped = rows.groupBy("k_state", "k_district", "year").agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    distinct_rows = rows.groupBy("k_state", "k_district", "year", "release", "state", "district",
+                                 "total_ipc_crimes").agg(F.count(F.lit(1)).alias("_n"))
+    grouped = distinct_rows.groupBy("k_state", "k_district", "year").agg(
+        F.sum("_n").alias("n_rows"),
         F.count_distinct("release").alias("n_releases"),
         F.min("total_ipc_crimes").alias("min_total"),
         F.max("total_ipc_crimes").alias("max_total"),
-        F.count_distinct("release", "state", "district", "total_ipc_crimes").alias("_distinct"))
+        F.count(F.lit(1)).alias("_distinct"))
     return grouped.where(F.col("n_rows") > 1).select(
         F.col("k_state").alias("state"), F.col("k_district").alias("district"), "year", "n_rows",
         "n_releases", "min_total", "max_total", (F.col("n_rows") - F.col("_distinct")).alias("exact_repeats"))

@@ -1,10 +1,13 @@
 """Keyed subarea-year tables: upserting releases and applying the revisions feed.
 
-Both are "latest wins per key" problems, solved with one aggregation each:
-every candidate row carries a priority, and ``max`` over a struct that
-starts with the priority picks the winner per key.  ``max`` is combined on
-the map side, so a key holding a third of all rows still sends one partial
-winner per task through the shuffle, and no join is needed.
+Both are "latest wins per key" problems, solved with one aggregation each
+and no join: every candidate row carries a priority, and maxima per key pick
+the winner.  Maxima combine on the map side, so a key holding a third of all
+rows still sends one partial winner per task through the shuffle.  Where the
+whole keyed table flows through (upserting releases, applying winners) the
+maxima are fixed-width conditional ones, which Spark runs as hash
+aggregation; choosing the winning revision among the revisions feed orders
+by (published_at, revision_id) with a ``max`` over a struct.
 """
 
 from __future__ import annotations
@@ -42,13 +45,23 @@ def upsert_releases(canonical: DataFrame, order: list[str]) -> DataFrame:
     Rows with a null key part or no numeric measure are ignored; within one
     release the largest measure wins.  Returns one row per key with the
     release the value came from.
+
+    One hash aggregation per key keeps the latest release rank and, for each
+    release, its largest measure; all buffers are fixed-width, so the map
+    side combines in a hash table rather than sorting its rows.
     """
     rank = F.coalesce(*[F.when(F.col("release") == r, F.lit(i)) for i, r in enumerate(order)])
     rows = canonical.where(F.col("total_ipc_crimes").isNotNull()).select(
-        *key_columns(), F.col("total_ipc_crimes"), F.col("release"), rank.alias("_rank"))
+        *key_columns(), F.col("total_ipc_crimes"), rank.alias("_rank"))
     rows = rows.where(_non_null_key() & F.col("_rank").isNotNull())
-    best = rows.groupBy(*KEY).agg(F.max(F.struct("_rank", "total_ipc_crimes", "release")).alias("_w"))
-    return best.select(*KEY, "_w.total_ipc_crimes", "_w.release")
+    per_release = [F.max(F.when(F.col("_rank") == i, F.col("total_ipc_crimes"))).alias(f"_t{i}")
+                   for i in range(len(order))]
+    best = rows.groupBy(*KEY).agg(F.max("_rank").alias("_best"), *per_release)
+    pick = F.col("_best") + 1
+    return best.select(
+        *KEY,
+        F.element_at(F.array(*[F.col(f"_t{i}") for i in range(len(order))]), pick).alias("total_ipc_crimes"),
+        F.element_at(F.array(*[F.lit(r) for r in order]), pick).alias("release"))
 
 
 def first_deliveries(revisions: DataFrame) -> DataFrame:
@@ -84,16 +97,27 @@ def combine_winners(winners: DataFrame) -> DataFrame:
 def apply_winners(keyed: DataFrame, winners: DataFrame) -> DataFrame:
     """Apply winning revisions to a keyed table: upserts set or insert, deletes remove.
 
-    Table rows and winners are unioned with a priority and reduced per key,
-    so the whole merge is one shuffle on the key.
+    Table rows and winners (each unique per key) are unioned with a side
+    marker and reduced per key by one hash aggregation of fixed-width
+    conditional maxima, so the whole merge is one shuffle on the key with a
+    map-side combine.
     """
-    base = keyed.select(*KEY, F.lit(0).alias("_p"), F.lit("keep").alias("change_kind"),
+    base = keyed.select(*KEY, F.lit(0).alias("_p"), F.lit(False).alias("_delete"),
                         "total_ipc_crimes", F.lit(None).cast("long").alias("revision_id"))
-    rev = winners.select(*KEY, F.lit(1).alias("_p"), "change_kind", "total_ipc_crimes", "revision_id")
+    rev = winners.select(*KEY, F.lit(1).alias("_p"), (F.col("change_kind") == "delete").alias("_delete"),
+                         "total_ipc_crimes", "revision_id")
+    side = F.col("_p")
     merged = base.unionByName(rev).groupBy(*KEY).agg(
-        F.max(F.struct("_p", "change_kind", "total_ipc_crimes", "revision_id")).alias("_w"))
-    return merged.where(F.col("_w.change_kind") != "delete").select(
-        *KEY, "_w.total_ipc_crimes", "_w.revision_id")
+        F.max("_p").alias("_revised"),
+        F.max(F.when(side == 1, F.col("_delete"))).alias("_delete"),
+        F.max(F.when(side == 0, F.col("total_ipc_crimes"))).alias("_base_total"),
+        F.max(F.when(side == 1, F.col("total_ipc_crimes"))).alias("_rev_total"),
+        F.max(F.when(side == 1, F.col("revision_id"))).alias("revision_id"))
+    revised = F.col("_revised") == 1
+    return merged.where(~(revised & F.col("_delete"))).select(
+        *KEY,
+        F.when(revised, F.col("_rev_total")).otherwise(F.col("_base_total")).alias("total_ipc_crimes"),
+        F.when(revised, F.col("revision_id")).alias("revision_id"))
 
 
 def apply_revisions(keyed: DataFrame, revisions: DataFrame) -> DataFrame:
