@@ -58,7 +58,7 @@ def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return models.cluster_profiles(cluster_areas(spark, folder))
 
 
-def cluster_areas_as_reference(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_areas_unseeded(spark: SparkSession, folder: str) -> DataFrame:
     """k-means with MLlib's defaults (no seed, 20 iterations), labels left as the fit returns them."""
     totals = materialize(ops.area_totals(state_panel(spark, folder)))
     return models.kmeans_default_labels(totals).select("state", "total_crimes", "scaled", "cluster")

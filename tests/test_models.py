@@ -124,8 +124,8 @@ def test_markers_with_clusters(spark, small_dir):
     assert [r.cluster for r in ordered] == sorted(r.cluster for r in ordered)
 
 
-def test_reference_clusters_have_labels(spark, small_dir):
-    got = plans.cluster_areas_as_reference(spark, small_dir)
+def test_unseeded_clusters_have_labels(spark, small_dir):
+    got = plans.cluster_areas_unseeded(spark, small_dir)
     assert got.where(F.col("cluster").isNull()).count() == 0
     assert got.select("cluster").distinct().count() <= 5
 
