@@ -98,3 +98,14 @@ def test_strict_measure_raises(spark):
     assert conform_release(df).where(F.col("total_ipc_crimes").isNull()).count() == 1
     with pytest.raises(Exception, match="not numeric"):
         conform_release(df, strict=True).collect()
+
+
+def test_command_line_stages(spark, small_dir):
+    from areapanel.__main__ import main
+
+    root = _root()
+    assert main(["prepare", "--tables", small_dir, "--out", root]) == 0
+    assert main(["analyse", "--out", root]) == 0
+    assert main(["present", "--tables", small_dir, "--out", root]) == 0
+    outputs = jobs.StageOutputs(root)
+    assert_same_rows(jobs.stage_tables(spark, outputs)["report"], small_dir, PRESENT_SUMMARY_REPORT_SQL)
