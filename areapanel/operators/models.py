@@ -172,6 +172,11 @@ def pooled_ridge_line(train: DataFrame, x: str = "year", y: str = "total_crimes"
     return require_training_rows(ridge_lines(train, x, y, None, reg_param))
 
 
+def ridge_fit(train: DataFrame, reg_param: float = REG_PARAM) -> DataFrame:
+    """Fit the pooled ridge line of total against year: ``(slope, intercept, n_train)``."""
+    return pooled_ridge_line(train, "year", "total_crimes", reg_param)
+
+
 def forecast(lines: DataFrame, first: int = 2015, last: int = 2020, by: list[str] | None = None) -> DataFrame:
     """``prediction = intercept + slope * year`` for every line and each year ``first..last``.
 

@@ -63,3 +63,8 @@ def summary_lines(panel: DataFrame, area: str = "state", year: str = "year", tot
     lines = union_by_name(overall, top, yearly)
     numbered = with_position(lines, [F.col("_section_order"), F.col("_sub")], "line_no")
     return numbered.select(F.col("line_no").cast("int").alias("line_no"), "section", "line")
+
+
+def summary_report(panel: DataFrame, k: int = 10) -> DataFrame:
+    """The report lines of a ``(state, year, total_crimes)`` panel, top ``k`` areas included."""
+    return summary_lines(panel, k=k)

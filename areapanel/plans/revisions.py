@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from areapanel.operators import revisions as ops
 from areapanel.operators.prepare import canonical_release_rows
 from areapanel.plans.releases import CANONICAL_CTE
-from areapanel.session import fresh_dir
+from areapanel.session import fresh_dir, materialize
 from areapanel.sources.sinks import read_parquet, sink_parquet
 from areapanel.sources.tables import RELEASE_TABLES, read_releases, read_table
 
@@ -44,8 +44,14 @@ def revised_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revision_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """How much each area's yearly total moved because of the revisions."""
-    return ops.revision_impact(upserted_releases(spark, folder), revised_table(spark, folder))
+    """How much each area's yearly total moved because of the revisions.
+
+    The keyed table is checkpointed once, since both sides of the comparison
+    start from it.
+    """
+    before = materialize(upserted_releases(spark, folder))
+    after = ops.apply_revisions(before, read_table(spark, folder, "ipc_revisions"))
+    return ops.revision_impact(before, after)
 
 
 def _k(col: str) -> str:
