@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areapanel.operators import aliases
 from areapanel.operators import panel as ops
 from areapanel.plans.common import AREA_TOTALS_SQL, PANEL_SQL, clean_table, sql_key, state_panel, with_clean
 
@@ -156,3 +157,23 @@ FROM (SELECT state, year, total_crimes,
              CASE WHEN LAG(year) OVER (PARTITION BY state ORDER BY year) = year - 1
                   THEN LAG(total_crimes) OVER (PARTITION BY state ORDER BY year) END AS previous_total
       FROM panel WHERE state IS NOT NULL AND year IS NOT NULL)""", PANEL_SQL)
+
+
+def area_alias_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Area-year totals with spellings that differ only in white space or case folded into one area.
+
+    The alias table is derived from the clean rows themselves.
+    """
+    clean = clean_table(spark, folder)
+    return aliases.alias_folded_panel(clean, aliases.spacing_aliases(clean))
+
+
+AREA_ALIAS_PANEL_SQL = with_clean(
+    f"""SELECT coalesce(a.canonical, k.area_key) AS area_key, k.year, SUM(k.total_ipc_crimes) AS total_crimes,
+       CAST(COUNT(DISTINCT k.state) AS BIGINT) AS n_spellings
+FROM k LEFT JOIN (
+  SELECT alias, canonical FROM (
+    SELECT alias, MIN(alias) OVER (PARTITION BY regexp_replace(alias, '\\s+', '', 'g')) AS canonical
+    FROM (SELECT DISTINCT area_key AS alias FROM k)) WHERE alias <> canonical) a ON k.area_key = a.alias
+GROUP BY 1, 2""",
+    f"k AS (SELECT *, {sql_key('state')} AS area_key FROM clean WHERE state IS NOT NULL)")

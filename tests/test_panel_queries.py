@@ -27,6 +27,7 @@ CASES = [
     (maps.markers_normalized_areas, maps.MARKERS_NORMALIZED_AREAS_SQL, False),
     (report.present_summary_report, report.PRESENT_SUMMARY_REPORT_SQL, False),
     (panel.panel_year_over_year, panel.PANEL_YEAR_OVER_YEAR_SQL, False),
+    (panel.area_alias_panel, panel.AREA_ALIAS_PANEL_SQL, False),
 ]
 
 
@@ -52,3 +53,16 @@ def test_report_and_markers_are_written(spark, small_dir):
     assert lines.count() == len(duckdb_rows(small_dir, report.PRESENT_SUMMARY_REPORT_SQL))
     markers = maps.present_hotspots(spark, small_dir, f"{root}/markers")
     assert spark.read.parquet(f"{root}/markers").count() == markers.count() > 0
+
+
+def test_spacing_aliases_fold_island_spellings(spark):
+    from areapanel.operators.aliases import alias_folded_panel, spacing_aliases
+
+    # Made-up rows with two spellings of one area and one unrelated area.
+    clean = spark.createDataFrame(
+        [("T & F Isles", "d1", 2014, 3.0), ("T&F ISLES", "d2", 2013, 4.0), ("Alpha", "d3", 2013, 1.0)],
+        "state string, district string, year int, total_ipc_crimes double")
+    al = {r.alias: r.canonical for r in spacing_aliases(clean).collect()}
+    assert al == {"T&F ISLES": "T & F ISLES"}
+    got = {(r.area_key, r.year): (r.total_crimes, r.n_spellings) for r in alias_folded_panel(clean, spacing_aliases(clean)).collect()}
+    assert got == {("T & F ISLES", 2014): (3.0, 1), ("T & F ISLES", 2013): (4.0, 1), ("ALPHA", 2013): (1.0, 1)}
