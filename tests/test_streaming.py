@@ -94,3 +94,32 @@ def test_watermark_is_exact_across_batches(spark):
               for r in srev.read_daily_counts(spark, state).collect()}
     assert counts == {("A", "2015-03-01"): (1, 0), ("A", "2015-03-04"): (1, 0),
                       ("B", "2015-03-03"): (2, 0)}
+
+
+def test_stream_upsert_ignores_arrival_order(spark):
+    from areapanel.operators import revisions as rev
+
+    t = dt.datetime(2015, 6, 1)
+    d = dt.timedelta
+    # Made-up keyed table and feed: the second file carries an older revision of key (A, X).
+    keyed = spark.createDataFrame([("A", "X", 2005, 10.0, "2001_2012"), ("A", "Y", 2005, 20.0, "2001_2012")],
+                                  rev.KEYED_SCHEMA)
+    first = [(1, t + d(days=5), t + d(days=5), "A", "X", 2005, 15.0, "upsert", None),
+             (2, t, t, "A", "Y", 2005, None, "delete", None)]
+    second = [(3, t + d(days=1), t + d(days=9), "A", "X", 2005, 99.0, "upsert", None),
+              (1, t + d(days=5), t + d(days=5), "A", "X", 2005, 15.0, "upsert", None),
+              (4, t, t + d(days=9), "B", "Z", 2006, 7.0, "upsert", None)]
+    landing = tempfile.mkdtemp(prefix="areapanel-upland-")
+    for i, chunk in enumerate((first, second), start=1):
+        tmp = tempfile.mkdtemp(prefix="areapanel-uppart-")
+        spark.createDataFrame(chunk, REV_SCHEMA).coalesce(1).write.parquet(f"{tmp}/out")
+        src = [f for f in os.listdir(f"{tmp}/out") if f.endswith(".parquet")][0]
+        shutil.copy(f"{tmp}/out/{src}", f"{landing}/ipc_revisions_{i}.parquet")
+    state = srev.RevisionStreamState(tempfile.mkdtemp(prefix="areapanel-upstate-"))
+    srev.maintain_revised_table(spark, landing, keyed, state)
+    srev.maintain_revised_table(spark, landing, keyed, state)
+    got = {(r.state, r.district, r.year): (r.total_ipc_crimes, r.revision_id)
+           for r in srev.read_parquet(spark, state.table, rev.REVISED_SCHEMA).collect()}
+    batch = {(r.state, r.district, r.year): (r.total_ipc_crimes, r.revision_id)
+             for r in rev.apply_revisions(keyed, spark.createDataFrame(first + second, REV_SCHEMA)).collect()}
+    assert got == batch == {("A", "X", 2005): (15.0, 1), ("B", "Z", 2006): (7.0, 4)}
