@@ -155,3 +155,29 @@ def value_without_cases(long: DataFrame) -> DataFrame:
     """Cells that report stolen value but zero cases."""
     return long.where((F.col("cases") == 0) & (F.col("value_stolen") > 0)).select(
         "state", "place", "offence", "value_stolen")
+
+
+# Place names of the 2013 headers and the 2014 spelling of the same place.
+PLACE_VOCABULARY_2013_TO_2014 = {
+    "residential_premises": "residence",
+    "highways": "highways",
+    "river_and_sea": "river_or_sea",
+    "railways": "railways",
+    "banks": "bank",
+    "commercial_establishments": "comm_est",
+    "other_places": "other_places",
+}
+
+
+def places_both_years(long_2013: DataFrame, long_2014: DataFrame,
+                      vocabulary: dict[str, str] = PLACE_VOCABULARY_2013_TO_2014) -> DataFrame:
+    """Both years' long tables under one place vocabulary (the 2014 spelling).
+
+    The vocabulary is a handful of names, applied as a literal map lookup in
+    the projection; places a year lacks (``atm`` and ``religious_places`` in
+    2013) simply have no rows that year.  ``value_stolen`` is null for 2013.
+    """
+    lookup = F.create_map(*[F.lit(x) for pair in vocabulary.items() for x in pair])
+    older = long_2013.select("state", "year", F.coalesce(lookup[F.col("place")], F.col("place")).alias("place"),
+                             "offence", "cases", F.lit(None).cast(AMOUNT).alias("value_stolen"))
+    return older.unionByName(long_2014.select("state", "year", "place", "offence", "cases", "value_stolen"))

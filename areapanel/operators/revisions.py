@@ -12,7 +12,7 @@ by (published_at, revision_id) with a ``max`` over a struct.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areapanel.functions.text import normalize_key
@@ -152,3 +152,21 @@ def revision_impact(before: DataFrame, after: DataFrame) -> DataFrame:
         F.count(F.when((F.col("_in_b") == 1) & (F.col("_in_a") == 0), 1)).alias("keys_deleted"),
     ).withColumn("change", F.col("after_total") - F.col("before_total")).select(
         "state", "year", "before_total", "after_total", "change", "keys_deleted")
+
+
+def revision_history(revisions: DataFrame) -> DataFrame:
+    """Every first delivery per subarea-year key in publication order, with whether it wins.
+
+    ``revision_no`` numbers a key's revisions by (published_at, revision_id);
+    ``wins`` marks the one :func:`apply_revisions` applies (upserts without a
+    value never win).  The window is partitioned by key, and a key holds only
+    the few revisions it ever received.
+    """
+    rows = first_deliveries(revisions).select(
+        *key_columns(), "revision_id", "published_at", "change_kind", "total_ipc_crimes")
+    usable = ~((F.col("change_kind") == "upsert") & F.col("total_ipc_crimes").isNull())
+    w = Window.partitionBy(*KEY).orderBy("published_at", "revision_id")
+    last_usable = Window.partitionBy(*KEY).orderBy(
+        F.when(usable, 1).otherwise(0).desc(), F.col("published_at").desc(), F.col("revision_id").desc())
+    return (rows.withColumn("revision_no", F.row_number().over(w).cast("int"))
+            .withColumn("wins", usable & (F.row_number().over(last_usable) == 1)))

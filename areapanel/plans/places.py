@@ -174,3 +174,17 @@ SELECT area, CAST(COUNT(*) AS BIGINT) AS years, CAST(SUM(licensed) AS BIGINT) AS
        CASE WHEN SUM(licensed) + SUM(unlicensed) <> 0
             THEN SUM(licensed) / (SUM(licensed) + SUM(unlicensed)) END AS licensed_share
 FROM typed WHERE licensed IS NOT NULL AND unlicensed IS NOT NULL GROUP BY area"""
+
+
+def place_long_both_years(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2013 and 2014 place tables in one long table with 2013 places renamed to the 2014 spelling."""
+    return places.places_both_years(place_2013_long(spark, folder), place_2014_long(spark, folder))
+
+
+_VOCAB = "CASE place " + " ".join(
+    f"WHEN '{a}' THEN '{b}'" for a, b in places.PLACE_VOCABULARY_2013_TO_2014.items()) + " ELSE place END"
+
+PLACE_LONG_BOTH_YEARS_SQL = f"""SELECT state, year, {_VOCAB} AS place, offence, cases,
+       CAST(NULL AS DECIMAL(18,2)) AS value_stolen FROM ({_long_2013(False, False)})
+UNION ALL
+SELECT state, year, place, offence, cases, value_stolen FROM ({_long_2014(False, False)})"""

@@ -99,3 +99,19 @@ SELECT state, year, coalesce(SUM(b), 0.0) AS before_total, coalesce(SUM(a), 0.0)
        coalesce(SUM(a), 0.0) - coalesce(SUM(b), 0.0) AS change,
        CAST(COUNT(*) FILTER (WHERE in_b AND NOT in_a) AS BIGINT) AS keys_deleted
 FROM j GROUP BY state, year"""
+
+
+def subarea_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every revision of each subarea-year in publication order, marking the one that wins."""
+    return ops.revision_history(read_table(spark, folder, "ipc_revisions"))
+
+
+SUBAREA_REVISION_HISTORY_SQL = f"""WITH rev AS (SELECT DISTINCT ON (revision_id) * FROM ipc_revisions),
+r AS (SELECT {_k('state')} AS state, {_k('district')} AS district, year, revision_id, published_at, change_kind,
+             total_ipc_crimes, NOT (change_kind = 'upsert' AND total_ipc_crimes IS NULL) AS usable FROM rev)
+SELECT state, district, year, revision_id, published_at, change_kind, total_ipc_crimes,
+       CAST(ROW_NUMBER() OVER (PARTITION BY state, district, year ORDER BY published_at, revision_id) AS INTEGER)
+         AS revision_no,
+       usable AND ROW_NUMBER() OVER (PARTITION BY state, district, year
+                                     ORDER BY usable DESC, published_at DESC, revision_id DESC) = 1 AS wins
+FROM r"""

@@ -15,6 +15,7 @@ CASES = [
     (q.apply_revisions, q.APPLY_REVISIONS_SQL),
     (q.revised_panel, q.REVISED_PANEL_SQL),
     (q.revision_impact, q.REVISION_IMPACT_SQL),
+    (q.subarea_revision_history, q.SUBAREA_REVISION_HISTORY_SQL),
 ]
 
 
@@ -58,3 +59,15 @@ def test_revision_rules(spark):
     got = {(r.state, r.district, r.year): (r.total_ipc_crimes, r.revision_id)
            for r in ops.apply_revisions(keyed, revs).collect()}
     assert got == {("A", "X", 2001): (11.0, 1), ("A", "Y", 2001): (21.0, 4), ("B", "W", 2002): (5.0, 7)}
+
+
+def test_history_marks_the_applied_revision(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    hist = q.subarea_revision_history(spark, small_dir)
+    winners = hist.where("wins").select("state", "district", "year", "revision_id")
+    applied = q.revised_table(spark, small_dir).where(F.col("revision_id").isNotNull()).select(
+        "state", "district", "year", "revision_id")
+    deleted = hist.where("wins AND change_kind = 'delete'").count()
+    assert winners.count() == applied.count() + deleted
+    assert applied.subtract(winners).count() == 0
