@@ -24,7 +24,7 @@ from areapanel.operators import hotspots
 from areapanel.operators.joins import bounded_broadcast
 from areapanel.plans.models import CLUSTERED_SCHEMA, FORECAST_SCHEMA, clustered_areas, forecast_table
 from areapanel.plans.common import with_clean
-from areapanel.session import fresh_dir
+from areapanel.session import fresh_dir, materialize
 from areapanel.sources.sinks import read_parquet, sink_parquet, sink_parquet_by, sink_text
 from areapanel.sources.tables import RELEASE_TABLES, read_releases, read_table
 
@@ -167,7 +167,7 @@ def refresh_panel_years(stored_panel: str, all_clean: DataFrame, new_clean: Data
     broadcast after a size check: shuffling the clean rows by year instead
     would put each year's rows into one task.
     """
-    touched = bounded_broadcast(new_clean.select(F.col("year").alias("_touched_year")).distinct())
+    touched = bounded_broadcast(materialize(new_clean.select(F.col("year").alias("_touched_year")).distinct()))
     affected = all_clean.join(touched, F.col("year").eqNullSafe(F.col("_touched_year")), "left_semi")
     sink_parquet_by(area_year_totals(affected), stored_panel, "year")
 

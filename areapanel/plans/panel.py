@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from areapanel.operators import aliases
 from areapanel.operators import panel as ops
+from areapanel.session import materialize
 from areapanel.plans.common import AREA_TOTALS_SQL, PANEL_SQL, clean_table, sql_key, state_panel, with_clean
 
 
@@ -162,10 +163,12 @@ FROM (SELECT state, year, total_crimes,
 def area_alias_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Area-year totals with spellings that differ only in white space or case folded into one area.
 
-    The alias table is derived from the clean rows themselves.
+    The alias table is derived from the clean rows themselves and checkpointed
+    once (a few rows), so its size check and the join read it instead of
+    deriving it again.
     """
     clean = clean_table(spark, folder)
-    return aliases.alias_folded_panel(clean, aliases.spacing_aliases(clean))
+    return aliases.alias_folded_panel(clean, materialize(aliases.spacing_aliases(clean)))
 
 
 AREA_ALIAS_PANEL_SQL = with_clean(

@@ -26,7 +26,7 @@ from areapanel.operators import revisions as rev
 from areapanel.operators.joins import bounded_broadcast
 from areapanel.operators.lateness import flag_late, utc_day
 from areapanel.plans.revisions import APPLY_REVISIONS_SQL, upserted_releases
-from areapanel.session import fresh_dir
+from areapanel.session import fresh_dir, materialize
 from areapanel.sources.sinks import read_parquet, sink_parquet, sink_parquet_by
 from areapanel.streaming.releases import run_until_caught_up
 from areapanel.streaming.sources import REVISIONS_SCHEMA, revisions_stream
@@ -182,7 +182,7 @@ def apply_revision_batch(batch: DataFrame, batch_id: int, base: DataFrame, state
     sink_parquet_by(winners, state.winners, "batch_id")
     all_winners = read_parquet(spark, state.winners, WINNERS_SCHEMA).drop("batch_id")
     overall = rev.combine_winners(all_winners)
-    touched = bounded_broadcast(winners.select(F.col("year").alias("_touched_year")).distinct())
+    touched = bounded_broadcast(materialize(winners.select(F.col("year").alias("_touched_year")).distinct()))
     base_years = base.join(touched, F.col("year") == F.col("_touched_year"), "left_semi")
     win_years = overall.join(touched, F.col("year") == F.col("_touched_year"), "left_semi")
     sink_parquet_by(rev.apply_winners(base_years, win_years), state.table, "year")
