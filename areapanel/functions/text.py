@@ -57,9 +57,12 @@ def numeric_text(c: Column | str) -> Column:
 
 
 def whole_number_text(c: Column | str) -> Column:
-    """The value of text holding a whole number, else null (``NULL`` tokens included)."""
+    """The value of text holding a whole number, else null (``NULL`` tokens included).
+
+    A number too large for an int is null rather than a failed job.
+    """
     s = strip_outer(c)
-    return F.when(s.rlike(WHOLE_NUMBER), s.cast("int"))
+    return F.when(s.rlike(WHOLE_NUMBER), s.try_cast("int"))
 
 
 def as_double_measure(c: Column | str, dtype: DataType) -> Column:

@@ -149,7 +149,7 @@ FROM ({_long_2014(False, False)}) WHERE cases = 0 AND value_stolen > 0"""
 
 def _whole(col: str) -> str:
     s = sql_strip(f"CAST({col} AS VARCHAR)")
-    return f"CASE WHEN regexp_matches({s}, '^[+-]?[0-9]+$') THEN CAST({s} AS INTEGER) END"
+    return f"CASE WHEN regexp_matches({s}, '^[+-]?[0-9]+$') THEN TRY_CAST({s} AS INTEGER) END"
 
 
 FIREARM_TYPED_CTE = f"""typed AS (

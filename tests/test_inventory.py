@@ -86,3 +86,14 @@ def test_ridge_fit_and_report_names(spark):
                               "state string, year int, total_crimes double")
     assert models.ridge_fit(p).first().n_train == 3
     assert summary_report(p, k=1).where("section = 'top'").count() == 1
+
+
+def test_text_numbers(spark):
+    from areapanel.functions.text import numeric_text, whole_number_text
+
+    # Made-up cell values, including tokens and an over-long number.
+    cells = [" 12 ", "NULL", "", None, "-", "NA", "1234.0", "7.", ".5", "+3", "1e3", "NaN", "99999999999"]
+    df = spark.createDataFrame([(c,) for c in cells], "v string")
+    got = df.select(numeric_text("v").alias("d"), whole_number_text("v").alias("i")).collect()
+    assert [r.d for r in got] == [12.0, None, None, None, None, None, 1234.0, 7.0, 0.5, 3.0, None, None, 99999999999.0]
+    assert [r.i for r in got] == [12, None, None, None, None, None, None, None, None, 3, None, None, None]
