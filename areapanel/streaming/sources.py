@@ -32,11 +32,18 @@ def file_stream(spark: SparkSession, folder: str, pattern: str, schema: str,
     return reader.parquet(folder)
 
 
-def release_stream(spark: SparkSession, folder: str, release: str, table: str) -> DataFrame:
-    """One release as a stream of rows under its own header."""
-    return file_stream(spark, folder, f"{table}*.parquet", RELEASE_STREAM_SCHEMAS[release])
+def release_stream(spark: SparkSession, folder: str, release: str, table: str,
+                   max_files_per_trigger: int = 64) -> DataFrame:
+    """One release as a stream of rows under its own header (files named ``<table>*.parquet``)."""
+    return file_stream(spark, folder, f"{table}*.parquet", RELEASE_STREAM_SCHEMAS[release],
+                       max_files_per_trigger)
 
 
-def revisions_stream(spark: SparkSession, folder: str, table: str = "ipc_revisions") -> DataFrame:
-    """The revisions feed as a stream of deliveries."""
-    return file_stream(spark, folder, f"{table}*.parquet", REVISIONS_SCHEMA)
+def revisions_stream(spark: SparkSession, folder: str, table: str = "ipc_revisions",
+                     max_files_per_trigger: int = 1) -> DataFrame:
+    """The revisions feed as a stream of deliveries, one landed file per micro-batch.
+
+    Taking files one at a time keeps micro-batches in delivery order, which
+    the per-delivery watermark relies on.
+    """
+    return file_stream(spark, folder, f"{table}*.parquet", REVISIONS_SCHEMA, max_files_per_trigger)
