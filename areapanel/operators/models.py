@@ -28,6 +28,8 @@ CLUSTERS = 5
 SEED = 20140101
 # Fixed layout of the k-means input, so sampling in k-means|| sees the same partitions each run.
 KMEANS_PARTITIONS = 8
+# Fits tried, with consecutive seeds, until no cluster is empty.
+RESTARTS = 5
 
 
 def standard_scale(totals: DataFrame, value: str = "total_crimes", out: str = "scaled") -> DataFrame:
@@ -78,16 +80,20 @@ def kmeans_clusters(scaled: DataFrame, key: str = "state", feature: str = "scale
                     seed: int = SEED, out: str = "cluster", max_iter: int = 100) -> DataFrame:
     """Cluster rows on one feature with MLlib k-means; clusters numbered by ascending centre.
 
-    ``k`` is capped at the number of distinct feature values, so every cluster
-    is non-empty.  Iterations run until no centre moves (tolerance 0), which
+    ``k`` is capped at the number of distinct feature values.  Should a fit
+    leave a centre without points, the fit is repeated with the next seed (a
+    fixed sequence, so runs still repeat) until every cluster is non-empty.  Iterations run until no centre moves (tolerance 0), which
     makes the result a k-means local optimum: each row lies nearest its own
     cluster's mean.  The input is laid out by key before fitting, so neither
     input partitioning nor row order changes the labels for a given seed.
     """
     distinct_values = scaled.select(feature).distinct().count()
     k_eff = max(1, min(k, distinct_values))
-    model = kmeans_fit(scaled, feature, k_eff, seed, max_iter, key)
-    assigned = kmeans_assign(scaled, model, feature, "_raw_cluster")
+    for attempt in range(RESTARTS):
+        model = kmeans_fit(scaled, feature, k_eff, seed + attempt, max_iter, key)
+        assigned = materialize(kmeans_assign(scaled, model, feature, "_raw_cluster"))
+        if assigned.select("_raw_cluster").distinct().count() == k_eff:
+            break
     return renumber_by_centre(assigned, "_raw_cluster", feature, out)
 
 
