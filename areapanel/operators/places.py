@@ -181,3 +181,18 @@ def places_both_years(long_2013: DataFrame, long_2014: DataFrame,
     older = long_2013.select("state", "year", F.coalesce(lookup[F.col("place")], F.col("place")).alias("place"),
                              "offence", "cases", F.lit(None).cast(AMOUNT).alias("value_stolen"))
     return older.unionByName(long_2014.select("state", "year", "place", "offence", "cases", "value_stolen"))
+
+
+def share_change(both_years: DataFrame, before: int = 2013, after: int = 2014) -> DataFrame:
+    """Per place and offence: the place's share of the offence's cases in two years, and the change.
+
+    Shares come from :func:`share_by_offence`; the two years are pivoted with
+    the year values named, so the pivot needs no extra pass to find them.  A
+    place one year lacks has a null share that year and a null change.
+    """
+    shares = share_by_offence(both_years.select("year", "place", "offence", "cases"))
+    wide = shares.groupBy("place", "offence").pivot("year", [before, after]).agg(F.first("share"))
+    return wide.select(
+        "place", "offence",
+        F.col(str(before)).alias(f"share_{before}"), F.col(str(after)).alias(f"share_{after}"),
+        (F.col(str(after)) - F.col(str(before))).alias("change"))

@@ -188,3 +188,19 @@ PLACE_LONG_BOTH_YEARS_SQL = f"""SELECT state, year, {_VOCAB} AS place, offence,
        CAST(NULL AS DECIMAL(18,2)) AS value_stolen FROM ({_long_2013(False, False)})
 UNION ALL
 SELECT state, year, place, offence, cases, value_stolen FROM ({_long_2014(False, False)})"""
+
+
+def place_share_change(spark: SparkSession, folder: str) -> DataFrame:
+    """How each place's share of each offence's cases moved from 2013 to 2014, on shared place names."""
+    return places.share_change(place_long_both_years(spark, folder))
+
+
+PLACE_SHARE_CHANGE_SQL = f"""WITH l AS ({PLACE_LONG_BOTH_YEARS_SQL}),
+g AS (SELECT year, place, offence, SUM(cases) AS cases FROM l GROUP BY ALL),
+s AS (SELECT year, place, offence,
+             CASE WHEN SUM(cases) OVER (PARTITION BY year, offence) <> 0
+                  THEN cases / SUM(cases) OVER (PARTITION BY year, offence) END AS share FROM g),
+k AS (SELECT DISTINCT place, offence FROM s)
+SELECT k.place, k.offence, a.share AS share_2013, b.share AS share_2014, b.share - a.share AS change
+FROM k LEFT JOIN s a ON a.place = k.place AND a.offence = k.offence AND a.year = 2013
+       LEFT JOIN s b ON b.place = k.place AND b.offence = k.offence AND b.year = 2014"""

@@ -20,6 +20,7 @@ CASES = [
     (q.firearm_yearly_totals, q.FIREARM_YEARLY_TOTALS_SQL),
     (q.firearm_licensed_share, q.FIREARM_LICENSED_SHARE_SQL),
     (q.place_long_both_years, q.PLACE_LONG_BOTH_YEARS_SQL),
+    (q.place_share_change, q.PLACE_SHARE_CHANGE_SQL),
 ]
 
 
