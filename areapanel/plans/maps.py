@@ -74,16 +74,16 @@ def present_hotspots(spark: SparkSession, folder: str, out: str | None = None) -
 
 
 def _markers_sql(totals_cte: str, key_expr: str, area_cols: str) -> str:
+    lo = f"(SELECT MIN(total_crimes) FROM {totals_cte})"
+    hi = f"(SELECT MAX(total_crimes) FROM {totals_cte})"
+    intensity = f"CASE WHEN {hi} = {lo} THEN 0.0 ELSE (t.total_crimes - {lo}) / ({hi} - {lo}) END"
     return with_clean(
-        f"""SELECT {area_cols} g.lat, g.lon, t.total_crimes AS total,
-       CASE WHEN b.hi = b.lo THEN 0.0 ELSE (t.total_crimes - b.lo) / (b.hi - b.lo) END AS intensity,
-       5 + 15 * (CASE WHEN b.hi = b.lo THEN 0.0 ELSE (t.total_crimes - b.lo) / (b.hi - b.lo) END) AS radius,
-       printf('hsl(0, 100%%, %.2f%%)', 100 - 50 * (CASE WHEN b.hi = b.lo THEN 0.0
-              ELSE (t.total_crimes - b.lo) / (b.hi - b.lo) END)) AS color,
+        f"""SELECT {area_cols} g.lat, g.lon, t.total_crimes AS total, {intensity} AS intensity,
+       5 + 15 * ({intensity}) AS radius,
+       printf('hsl(0, 100%%, %.2f%%)', 100 - 50 * ({intensity})) AS color,
        {key_expr} || '<br>Total Crimes: ' || CAST(CAST(trunc(t.total_crimes) AS BIGINT) AS VARCHAR) AS popup
 FROM {totals_cte} t
-JOIN area_gazetteer g ON {key_expr} = g.name
-CROSS JOIN (SELECT MIN(total_crimes) AS lo, MAX(total_crimes) AS hi FROM {totals_cte}) b""",
+JOIN area_gazetteer g ON {key_expr} = g.name""",
         PANEL_SQL, AREA_TOTALS_SQL,
         f"""key_total AS (SELECT {sql_key('state')} AS area_key, SUM(total_crimes) AS total_crimes
                        FROM panel WHERE state IS NOT NULL GROUP BY 1)""")

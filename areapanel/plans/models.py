@@ -35,8 +35,11 @@ def standardized_area_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 STANDARDIZED_AREA_TOTALS_SQL = with_clean(
     """SELECT state, total_crimes,
-       CASE WHEN sd IS NULL OR sd = 0 THEN 0.0 ELSE (total_crimes - mu) / sd END AS scaled
-FROM t, (SELECT avg(total_crimes) AS mu, stddev_samp(total_crimes) AS sd FROM t) m""",
+       CASE WHEN (SELECT stddev_samp(total_crimes) FROM t) IS NULL
+              OR (SELECT stddev_samp(total_crimes) FROM t) = 0 THEN 0.0
+            ELSE (total_crimes - (SELECT avg(total_crimes) FROM t)) / (SELECT stddev_samp(total_crimes) FROM t)
+       END AS scaled
+FROM t""",
     PANEL_SQL, "t AS (SELECT state, SUM(total_crimes) AS total_crimes FROM panel GROUP BY state)")
 
 
@@ -106,8 +109,8 @@ def forecast_2015_2020(spark: SparkSession, folder: str, out: str | None = None)
 
 
 FORECAST_2015_2020_SQL = with_clean(
-    "SELECT CAST(g.year AS INTEGER) AS year, (my - slope * mx) + slope * g.year AS prediction "
-    "FROM line, (SELECT range AS year FROM range(2015, 2021)) g",
+    "SELECT CAST(year AS INTEGER) AS year, (my - slope * mx) + slope * year AS prediction "
+    "FROM (SELECT unnest(range(2015, 2021)) AS year, slope, mx, my FROM line)",
     PANEL_SQL, _TREND_CTE.format(first=2001, last=2014))
 
 
@@ -120,8 +123,8 @@ def history_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
 HISTORY_AND_FORECAST_SQL = with_clean(
     """SELECT state, year, total_crimes AS actual, total_crimes AS predicted FROM panel
 UNION ALL
-SELECT CAST(NULL AS VARCHAR), CAST(g.year AS INTEGER), CAST(NULL AS DOUBLE), (my - slope * mx) + slope * g.year
-FROM line, (SELECT range AS year FROM range(2015, 2021)) g""",
+SELECT CAST(NULL AS VARCHAR), CAST(year AS INTEGER), CAST(NULL AS DOUBLE), (my - slope * mx) + slope * year
+FROM (SELECT unnest(range(2015, 2021)) AS year, slope, mx, my FROM line)""",
     PANEL_SQL, _TREND_CTE.format(first=2001, last=2014))
 
 
@@ -142,11 +145,11 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 FORECAST_BACKTEST_SQL = with_clean(
-    """SELECT p.year, CAST(COUNT(*) AS BIGINT) AS n,
-       sqrt(avg(power((my - slope * mx) + slope * p.year - p.total_crimes, 2))) AS rmse,
-       avg(abs((my - slope * mx) + slope * p.year - p.total_crimes)) AS mae,
-       avg((my - slope * mx) + slope * p.year - p.total_crimes) AS bias
-FROM panel p, line WHERE p.state IS NOT NULL AND p.year IN (2013, 2014) GROUP BY p.year""",
+    """SELECT year, CAST(COUNT(*) AS BIGINT) AS n, sqrt(avg(power(error, 2))) AS rmse,
+       avg(abs(error)) AS mae, avg(error) AS bias
+FROM (SELECT year, ((SELECT my - slope * mx FROM line) + (SELECT slope FROM line) * year) - total_crimes AS error
+      FROM panel WHERE state IS NOT NULL AND year IN (2013, 2014))
+GROUP BY year""",
     PANEL_SQL, _TREND_CTE.format(first=2001, last=2012))
 
 
@@ -163,8 +166,8 @@ def per_area_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PER_AREA_FORECAST_SQL = with_clean(
-    """SELECT area_key, CAST(g.year AS INTEGER) AS year, (my - slope * mx) + slope * g.year AS prediction, n_train
-FROM lines, (SELECT range AS year FROM range(2015, 2021)) g""",
+    """SELECT area_key, CAST(year AS INTEGER) AS year, (my - slope * mx) + slope * year AS prediction, n_train
+FROM (SELECT area_key, unnest(range(2015, 2021)) AS year, slope, mx, my, n_train FROM lines)""",
     f"""np AS (SELECT {sql_key('state')} AS area_key, year, SUM(total_ipc_crimes) AS y FROM clean
        WHERE state IS NOT NULL GROUP BY 1, 2)""",
     """lines AS (SELECT area_key,
