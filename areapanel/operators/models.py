@@ -213,8 +213,3 @@ def ridge_fit_mllib(train: DataFrame, x: str = "year", y: str = "total_crimes",
                                  F.col(y).cast("double").alias("_y")), "_x", "_year_features")
     return LinearRegression(featuresCol="_year_features", labelCol="_y", regParam=reg_param,
                             maxIter=10).fit(vec)
-
-
-def scaled_feature_array(df: DataFrame, vector_col: str) -> Column:
-    """The first element of an ML vector column as a plain double."""
-    return vector_to_array(F.col(vector_col))[0]

@@ -50,10 +50,6 @@ class HeaderCollisionError(ValueError):
     """One release holds two header variants of the same canonical column."""
 
 
-def canonical_name(column: str, mapping: dict[str, str] = RELEASE_HEADERS) -> str | None:
-    return mapping.get(column)
-
-
 def normalize_columns(df: DataFrame, mapping: dict[str, str] = RELEASE_HEADERS) -> DataFrame:
     """Rename known header variants exactly (case-sensitive); other columns pass through."""
     names = [mapping.get(c, c) for c in df.columns]

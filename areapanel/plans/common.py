@@ -77,10 +77,6 @@ def sql_key(col: str) -> str:
     return _key(col)
 
 
-def sql_name(col: str) -> str:
-    return _name(col)
-
-
 def sql_strip(col: str) -> str:
     return _strip(col)
 
