@@ -1,0 +1 @@
+"""Column expressions: white-space stripping, normalised keys, text numbers and marker styling."""
