@@ -22,6 +22,21 @@ ALL_AREAS_ROW = "TOTAL (ALL AREAS)"
 AMOUNT = "decimal(18,2)"
 
 
+def snake_case_header(name: str) -> str:
+    """``RiverOrSea_Robbery_Value of property stolen`` -> ``river_or_sea_robbery_value_of_property_stolen``.
+
+    Camel-case words are split, letters lower-cased and every run of other
+    characters (spaces, `` - ``, ``/``) becomes one underscore.
+    """
+    split = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name.strip())
+    return re.sub(r"[^a-z0-9]+", "_", split.lower()).strip("_")
+
+
+def snake_case_headers(df: DataFrame) -> DataFrame:
+    """Rename every column to its snake_case form, so CSV releases match the long-table operators."""
+    return df.toDF(*[snake_case_header(c) for c in df.columns])
+
+
 def parse_place_header(column: str, with_metric: bool) -> tuple[str, str, str | None] | None:
     """``(place, offence, metric)`` of a header, or None for other columns.
 

@@ -45,3 +45,27 @@ def test_known_anomalies(spark, small_dir):
     assert q.value_without_cases_2014(spark, small_dir).count() >= 1
     recon = q.subtotal_reconciliation(spark, small_dir).where("year = 2013").collect()
     assert recon and all(r.matches for r in recon)
+
+
+def test_csv_headers_normalise_to_table_headers(spark):
+    import os
+    import tempfile
+
+    from areapanel.operators.places import places_long, snake_case_header, snake_case_headers
+    from areapanel.sources.tables import scan_csv
+
+    assert snake_case_header("RESIDENTIAL PREMISES - Dacoity") == "residential_premises_dacoity"
+    assert snake_case_header("RIVER and SEA - Theft") == "river_and_sea_theft"
+    assert snake_case_header("RiverOrSea_Robbery_Value of property stolen") == \
+        "river_or_sea_robbery_value_of_property_stolen"
+    assert snake_case_header("CommEst_Theft_Cases reported") == "comm_est_theft_cases_reported"
+    assert snake_case_header("ATM_Burglary_Cases reported") == "atm_burglary_cases_reported"
+    assert snake_case_header("States/UTs") == "states_uts"
+    assert snake_case_header("STATE/UT") == "state_ut"
+    # A made-up two-place CSV in the published header style.
+    folder = tempfile.mkdtemp(prefix="areapanel-placecsv-")
+    with open(os.path.join(folder, "p.csv"), "w") as f:
+        f.write("STATE/UT,YEAR,HIGHWAYS - Theft,BANKS - Theft,TOTAL - Theft\n"
+                "Alpha,2013,3,4,7\nTOTAL (ALL AREAS),2013,3,4,7\n")
+    long = places_long(snake_case_headers(scan_csv(spark, os.path.join(folder, "p.csv"))), "state_ut", False)
+    assert sorted((r.state, r.place, r.cases) for r in long.collect()) == [("Alpha", "banks", 4), ("Alpha", "highways", 3)]
