@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from areapanel.functions.text import normalize_key
 from areapanel.session import materialize
 
 
@@ -54,3 +55,24 @@ def utc_day(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+
+
+def latency_profile(deliveries: DataFrame, area: str = "state", event_col: str = "published_at",
+                    arrival_col: str = "ingested_at", accuracy: int = 10000) -> DataFrame:
+    """Per normalised area key: how long revisions took from publication to arrival.
+
+    First deliveries only.  ``p50_hours`` and ``p90_hours`` are approximate
+    percentiles (values of real rows, rank error about ``1/accuracy``);
+    ``share_over_one_day`` and the counts are exact.  All are partial
+    aggregates, so a busy area is combined per task before the shuffle.
+    """
+    first = deliveries.dropDuplicates(["revision_id"])
+    hours = (F.unix_micros(F.col(arrival_col)) - F.unix_micros(F.col(event_col))) / F.lit(3_600_000_000.0)
+    rows = first.select(normalize_key(area).alias("area_key"), hours.alias("_h"))
+    q = F.percentile_approx("_h", [0.5, 0.9], accuracy)
+    return rows.groupBy("area_key").agg(
+        F.count(F.lit(1)).alias("n_revisions"),
+        q.alias("_q"),
+        F.avg(F.when(F.col("_h") > 24, 1.0).otherwise(0.0)).alias("share_over_one_day"),
+    ).select("area_key", "n_revisions", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"),
+             "share_over_one_day")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from areapanel.operators import revisions as ops
+from areapanel.operators.lateness import latency_profile
 from areapanel.operators.prepare import canonical_release_rows
 from areapanel.plans.releases import CANONICAL_CTE
 from areapanel.session import fresh_dir, materialize
@@ -115,3 +116,8 @@ SELECT state, district, year, revision_id, published_at, change_kind, total_ipc_
        usable AND ROW_NUMBER() OVER (PARTITION BY state, district, year
                                      ORDER BY usable DESC, published_at DESC, revision_id DESC) = 1 AS wins
 FROM r"""
+
+
+def revision_latency_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area key: delay from publication to arrival of revisions, to size the stream's allowed lateness."""
+    return latency_profile(read_table(spark, folder, "ipc_revisions"))

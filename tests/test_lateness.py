@@ -41,3 +41,27 @@ def test_utc_day_ignores_session_time_zone(spark):
         assert str(df.select(utc_day("ts").alias("d")).first().d) == "2015-01-01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_latency_profile_against_exact_counts(spark, mid_dir):
+    from tests.oracle import duckdb_rows
+
+    from areapanel.plans.revisions import revision_latency_profile
+
+    got = {r.area_key: r for r in revision_latency_profile(spark, mid_dir).collect()}
+    exact = duckdb_rows(mid_dir, """
+        WITH d AS (SELECT DISTINCT ON (revision_id) * FROM ipc_revisions),
+        h AS (SELECT upper(trim(state)) AS k, (epoch_us(ingested_at) - epoch_us(published_at)) / 3.6e9 AS h FROM d)
+        SELECT k, COUNT(*) AS n, avg(CASE WHEN h > 24 THEN 1.0 ELSE 0.0 END) AS late, list(h) AS hs
+        FROM h GROUP BY k""")
+    assert set(got) == set(exact.k)
+    for rec in exact.itertuples():
+        g = got[rec.k]
+        assert g.n_revisions == rec.n
+        assert abs(g.share_over_one_day - rec.late) < 1e-12
+        hs = sorted(rec.hs)
+        for q, v in ((0.5, g.p50_hours), (0.9, g.p90_hours)):
+            lt = sum(x < v for x in hs)
+            le = sum(x <= v for x in hs)
+            slack = 0.01 * len(hs) + 1
+            assert lt - slack <= q * len(hs) <= le + slack
