@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areapanel.functions.text import whole_number_text
+from areapanel.operators.models import ridge_lines
 
 
 def typed_firearm_murders(df: DataFrame) -> DataFrame:
@@ -43,3 +44,19 @@ def licensed_share(typed: DataFrame) -> DataFrame:
         F.sum("unlicensed").cast("long").alias("unlicensed"))
     both = F.col("licensed") + F.col("unlicensed")
     return sums.withColumn("licensed_share", F.when(both != 0, F.col("licensed") / both))
+
+
+def licensed_share_trend(typed: DataFrame, reg_param: float = 0.3) -> DataFrame:
+    """Per area: the ridge slope of the yearly licensed-arms share, over years with both parts known.
+
+    One row per area with ``years``, the mean share, and ``slope`` (share
+    points per year, the same ridge form as the crime trend); a positive
+    slope means a growing share of licensed arms.  One grouped aggregation
+    fits every area at once.
+    """
+    known = typed.where(F.col("licensed").isNotNull() & F.col("unlicensed").isNotNull()
+                        & ((F.col("licensed") + F.col("unlicensed")) > 0))
+    shares = known.select("area", "year",
+                          (F.col("licensed") / (F.col("licensed") + F.col("unlicensed"))).alias("share"))
+    lines = ridge_lines(shares, "year", "share", by=["area"], reg_param=reg_param, with_means=True)
+    return lines.select("area", F.col("n_train").alias("years"), F.col("mean_y").alias("mean_share"), "slope")

@@ -147,10 +147,11 @@ def _ridge_slope(x: str, y: str, reg_param: float) -> Column:
 
 
 def ridge_lines(train: DataFrame, x: str = "year", y: str = "total_crimes", by: list[str] | None = None,
-                reg_param: float = REG_PARAM) -> DataFrame:
+                reg_param: float = REG_PARAM, with_means: bool = False) -> DataFrame:
     """Fit one ridge line per group of ``by`` (one pooled line when ``by`` is empty).
 
-    Returns ``(*by, slope, intercept, n_train)``.  Spark's moment aggregates
+    Returns ``(*by, slope, intercept, n_train)``, plus ``mean_x`` and
+    ``mean_y`` with ``with_means``.  Spark's moment aggregates
     update running co-moments, so large years lose no precision; each task
     sends one partial state per group, then one row per group is finished.
     """
@@ -160,8 +161,9 @@ def ridge_lines(train: DataFrame, x: str = "year", y: str = "total_crimes", by:
         _ridge_slope("_x", "_y", reg_param).alias("slope"),
         F.avg("_x").alias("_mx"), F.avg("_y").alias("_my"),
         F.count(F.lit(1)).alias("n_train"))
+    means = [F.col("_mx").alias("mean_x"), F.col("_my").alias("mean_y")] if with_means else []
     return fitted.select(*by, "slope", (F.col("_my") - F.col("slope") * F.col("_mx")).alias("intercept"),
-                         "n_train")
+                         "n_train", *means)
 
 
 def require_training_rows(line: DataFrame) -> DataFrame:

@@ -204,3 +204,17 @@ k AS (SELECT DISTINCT place, offence FROM s)
 SELECT k.place, k.offence, a.share AS share_2013, b.share AS share_2014, b.share - a.share AS change
 FROM k LEFT JOIN s a ON a.place = k.place AND a.offence = k.offence AND a.year = 2013
        LEFT JOIN s b ON b.place = k.place AND b.offence = k.offence AND b.year = 2014"""
+
+
+def firearm_share_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area: the trend of the licensed-arms share of firearm victims over the years."""
+    return firearms.licensed_share_trend(firearm_murders_typed(spark, folder))
+
+
+FIREARM_SHARE_TREND_SQL = f"""WITH {FIREARM_TYPED_CTE},
+s AS (SELECT area, CAST(year AS DOUBLE) AS x, licensed / (licensed + unlicensed) AS y FROM typed
+      WHERE licensed IS NOT NULL AND unlicensed IS NOT NULL AND licensed + unlicensed > 0)
+SELECT area, CAST(COUNT(*) AS BIGINT) AS years, avg(y) AS mean_share,
+       CASE WHEN var_pop(x) = 0 OR stddev_pop(y) = 0 THEN 0.0
+            ELSE covar_pop(x, y) / (var_pop(x) * (1 + 0.3 / stddev_pop(y))) END AS slope
+FROM s GROUP BY area"""

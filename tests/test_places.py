@@ -21,6 +21,7 @@ CASES = [
     (q.firearm_licensed_share, q.FIREARM_LICENSED_SHARE_SQL),
     (q.place_long_both_years, q.PLACE_LONG_BOTH_YEARS_SQL),
     (q.place_share_change, q.PLACE_SHARE_CHANGE_SQL),
+    (q.firearm_share_trend, q.FIREARM_SHARE_TREND_SQL),
 ]
 
 
