@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areapanel.functions.text import normalize_key
+from areapanel.functions.text import as_double_measure, normalize_key
+from areapanel.operators.prepare import KEPT_COLUMNS, MEASURE, normalize_columns, union_by_name
 
 
 def overlapping_keys(canonical: DataFrame) -> DataFrame:
@@ -73,3 +74,29 @@ def approx_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
     return clean.where(F.col("state").isNotNull()).groupBy("state").agg(
         q.alias("_q"), F.count(F.lit(1)).alias("n_rows")).select(
         "state", F.col("_q")[0].cast("double").alias("p50"), F.col("_q")[1].cast("double").alias("p90"), "n_rows")
+
+
+def offence_sum_mismatches(releases: dict[str, DataFrame], mapping: dict[str, str]) -> DataFrame:
+    """Release rows whose reported total differs from the sum of their offence counts.
+
+    Offence counts are every column a release has besides the four kept ones
+    (names may differ between releases); text counts are read as numbers.  Only
+    rows where the total and every count are numeric are compared.
+    """
+    parts = []
+    for release, df in releases.items():
+        named = normalize_columns(df, mapping)
+        types = {f.name: f.dataType for f in named.schema.fields}
+        offences = [c for c in named.columns if c not in KEPT_COLUMNS and mapping.get(c, c) not in KEPT_COLUMNS]
+        counts = [as_double_measure(c, types[c]) for c in offences]
+        present = F.filter(F.array(*counts), lambda v: v.isNotNull())
+        total = as_double_measure(MEASURE, types[MEASURE])
+        parts.append(named.select(
+            F.lit(release).alias("release"), F.col("state").cast("string").alias("state"),
+            F.col("district").cast("string").alias("district"), F.col("year").cast("int").alias("year"),
+            total.alias("reported"),
+            F.when(F.size(present) == len(counts),
+                   F.aggregate(present, F.lit(0.0), lambda acc, v: acc + v)).alias("offence_sum")))
+    rows = union_by_name(*parts)
+    return rows.where(F.col("reported") != F.col("offence_sum")).withColumn(
+        "difference", F.col("reported") - F.col("offence_sum"))

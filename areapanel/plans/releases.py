@@ -153,3 +153,39 @@ r AS (SELECT release, raw_value,
       FROM canon WHERE total_ipc_crimes IS NULL)
 SELECT release, reason, CAST(COUNT(*) AS BIGINT) AS n_rows, CAST(COUNT(DISTINCT raw_value) AS BIGINT) AS distinct_values
 FROM r GROUP BY release, reason"""
+
+
+def offence_sum_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Release rows whose reported total differs from the sum of their offence counts."""
+    return quality.offence_sum_mismatches(read_releases(spark, folder), prepare.RELEASE_HEADERS)
+
+
+# Offence count columns of the releases, in header order.
+OFFENCES_2001_2013 = ("murder", "attempt_to_murder", "rape", "kidnapping_abduction", "dacoity", "robbery",
+                      "burglary", "theft", "auto_theft", "riots", "cheating", "arson", "grievous_hurt",
+                      "dowry_deaths", "other_ipc_crimes")
+OFFENCES_2014 = ("murder", "attempt_to_commit_murder", "rape", "kidnapping_abduction", "dacoity", "robbery",
+                 "burglary", "theft", "auto_theft", "riots", "cheating", "arson", "hurt", "dowry_deaths",
+                 "other_ipc_crimes")
+
+
+def _num(col: str) -> str:
+    return (f"CASE WHEN regexp_matches(coalesce({sql_strip(col)}, ''), {SQL_DECIMAL_NUMBER}) "
+            f"THEN CAST({sql_strip(col)} AS DOUBLE) END")
+
+
+def _mismatch_branch(release: str, table: str, state: str, total: str, offences: tuple[str, ...], text: bool) -> str:
+    parts = " + ".join(_num(c) if text else f"CAST({c} AS DOUBLE)" for c in offences)
+    reported = _num(total) if text else f"CAST({total} AS DOUBLE)"
+    return (f"SELECT '{release}' AS release, {state} AS state, district, CAST(year AS INTEGER) AS year, "
+            f"{reported} AS reported, {parts} AS offence_sum FROM {table}")
+
+
+OFFENCE_SUM_MISMATCHES_SQL = f"""WITH r AS (
+{_mismatch_branch('2001_2012', 'district_ipc_2001_2012', 'state_ut', 'total_ipc_crimes', OFFENCES_2001_2013, False)}
+UNION ALL
+{_mismatch_branch('2013', 'district_ipc_2013', 'state_ut', 'total_ipc_crimes', OFFENCES_2001_2013, False)}
+UNION ALL
+{_mismatch_branch('2014', 'district_ipc_2014', 'states_uts', 'total_cognizable_ipc_crimes', OFFENCES_2014, True)})
+SELECT release, state, district, year, reported, offence_sum, reported - offence_sum AS difference
+FROM r WHERE reported <> offence_sum"""

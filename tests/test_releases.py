@@ -19,6 +19,7 @@ CASES = [
     (q.subarea_year_gaps, q.SUBAREA_YEAR_GAPS_SQL),
     (q.area_drift_2014, q.AREA_DRIFT_2014_SQL),
     (q.release_quarantine_by_reason, q.RELEASE_QUARANTINE_BY_REASON_SQL),
+    (q.offence_sum_mismatches, q.OFFENCE_SUM_MISMATCHES_SQL),
 ]
 
 
