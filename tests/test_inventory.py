@@ -97,3 +97,21 @@ def test_text_numbers(spark):
     got = df.select(numeric_text("v").alias("d"), whole_number_text("v").alias("i")).collect()
     assert [r.d for r in got] == [12.0, None, None, None, None, None, 1234.0, 7.0, 0.5, 3.0, None, None, 99999999999.0]
     assert [r.i for r in got] == [12, None, None, None, None, None, None, None, None, 3, None, None, None]
+
+
+def test_numeric_text_matches_a_python_reading(spark):
+    import random
+    import re
+
+    from areapanel.functions.text import WHITESPACE_CHARS, numeric_text, normalize_key
+
+    rng = random.Random(11)
+    alphabet = list("0123456789") * 3 + [".", "+", "-", " ", "\t", "\n", "a", "e", "N", "A"]
+    cells = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(0, 8))) for _ in range(2000)]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, v string")
+    got = {r.i: (r.d, r.k) for r in df.select("i", numeric_text("v").alias("d"), normalize_key("v").alias("k")).collect()}
+    pattern = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
+    for i, c in enumerate(cells):
+        s = c.strip(WHITESPACE_CHARS)
+        want = float(s) if pattern.fullmatch(s) else None
+        assert got[i] == (want, s.upper()), (repr(c), got[i])
