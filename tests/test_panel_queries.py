@@ -66,3 +66,20 @@ def test_spacing_aliases_fold_island_spellings(spark):
     assert al == {"T&F ISLES": "T & F ISLES"}
     got = {(r.area_key, r.year): (r.total_crimes, r.n_spellings) for r in alias_folded_panel(clean, spacing_aliases(clean)).collect()}
     assert got == {("T & F ISLES", 2014): (3.0, 1), ("T & F ISLES", 2013): (4.0, 1), ("ALPHA", 2013): (1.0, 1)}
+
+
+def test_totals_reconcile_on_odd_tables(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from areapanel.operators import panel as ops
+    from areapanel.plans.common import clean_table
+
+    clean = clean_table(spark, odd_dir)
+    p = ops.area_year_totals(clean)
+    whole = clean.agg(F.sum("total_ipc_crimes")).first()[0]
+    assert p.agg(F.sum("total_crimes")).first()[0] == whole
+    assert ops.area_totals(p).agg(F.sum("total_crimes")).first()[0] == whole
+    null_year = p.where(F.col("year").isNull()).agg(F.sum("total_crimes")).first()[0] or 0.0
+    assert ops.yearly_totals(p).agg(F.sum("total_crimes")).first()[0] + null_year == whole
+    markers = maps.hotspot_table(spark, odd_dir).collect()
+    assert markers and all(0.0 <= m.intensity <= 1.0 and 5.0 <= m.radius <= 20.0 for m in markers)
