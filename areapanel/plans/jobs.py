@@ -169,7 +169,7 @@ def refresh_panel_years(stored_panel: str, all_clean: DataFrame, new_clean: Data
     """
     touched = bounded_broadcast(materialize(new_clean.select(F.col("year").alias("_touched_year")).distinct()))
     affected = all_clean.join(touched, F.col("year").eqNullSafe(F.col("_touched_year")), "left_semi")
-    sink_parquet_by(area_year_totals(affected), stored_panel, "year")
+    sink_parquet_by(area_year_totals(affected), stored_panel, "year", cluster_by=("state",))
 
 
 def incremental_panel_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

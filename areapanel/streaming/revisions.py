@@ -185,7 +185,8 @@ def apply_revision_batch(batch: DataFrame, batch_id: int, base: DataFrame, state
     touched = bounded_broadcast(materialize(winners.select(F.col("year").alias("_touched_year")).distinct()))
     base_years = base.join(touched, F.col("year") == F.col("_touched_year"), "left_semi")
     win_years = overall.join(touched, F.col("year") == F.col("_touched_year"), "left_semi")
-    sink_parquet_by(rev.apply_winners(base_years, win_years), state.table, "year")
+    sink_parquet_by(rev.apply_winners(base_years, win_years), state.table, "year",
+                    cluster_by=("state", "district"))
 
 
 def _exists(spark: SparkSession, path: str, schema: str) -> bool:
@@ -203,7 +204,7 @@ def maintain_revised_table(spark: SparkSession, folder: str, keyed: DataFrame, s
     base = read_parquet(spark, state.base, rev.KEYED_SCHEMA)
     if not _exists(spark, state.table, rev.REVISED_SCHEMA):
         sink_parquet_by(base.select(*rev.KEY, "total_ipc_crimes", F.lit(None).cast("long").alias("revision_id")),
-                        state.table, "year")
+                        state.table, "year", cluster_by=("state", "district"))
     writer = (first_delivery_stream(spark, folder).writeStream
               .foreachBatch(lambda df, epoch: apply_revision_batch(df, epoch, base, state))
               .option("checkpointLocation", state.checkpoint))
