@@ -109,3 +109,13 @@ def test_command_line_stages(spark, small_dir):
     assert main(["present", "--tables", small_dir, "--out", root]) == 0
     outputs = jobs.StageOutputs(root)
     assert_same_rows(jobs.stage_tables(spark, outputs)["report"], small_dir, PRESENT_SUMMARY_REPORT_SQL)
+
+
+def test_command_line_all_stages(spark, small_dir):
+    from areapanel.__main__ import main
+
+    root = _root()
+    assert main(["all", "--tables", small_dir, "--out", root]) == 0
+    outputs = jobs.StageOutputs(root)
+    assert_same_rows(jobs.stage_tables(spark, outputs)["report"], small_dir, PRESENT_SUMMARY_REPORT_SQL)
+    assert len(glob.glob(f"{outputs.report_text}/part-*")) == 1
