@@ -65,8 +65,14 @@ def upsert_releases(canonical: DataFrame, order: list[str]) -> DataFrame:
 
 
 def first_deliveries(revisions: DataFrame) -> DataFrame:
-    """One row per ``revision_id``: repeated deliveries are identical copies, so any one serves."""
-    return revisions.dropDuplicates(["revision_id"])
+    """One row per ``revision_id``.
+
+    Repeated deliveries of a revision are identical copies of the whole row,
+    so dropping exact repeats keeps each revision once; ``distinct`` runs as a
+    hash aggregation that drops copies on the map side, where keeping one row
+    per id of differing rows would need a sort-based aggregation.
+    """
+    return revisions.distinct()
 
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
