@@ -10,10 +10,21 @@ from areapanel.llm.decontaminate import benchmark_overlaps
 from areapanel.llm.language import identify_language
 from areapanel.llm.licenses import scan_licenses
 from areapanel.llm.mixing import mix_sources
+from areapanel.llm.repeats import remove_repeated_bytes, remove_repeated_words
 from areapanel.llm.search import top_k_products
 from areapanel.sources.tables import read_table
 
 
+def documents_without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without 20-word passages that occur earlier."""
+    return remove_repeated_words(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without 50-byte strings that earlier documents hold."""
+    return remove_repeated_bytes(read_table(spark, folder, "documents"))
+
+
 def language_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from two thirds of the labelled ones."""
     docs = read_table(spark, folder, "documents")
