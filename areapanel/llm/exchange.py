@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 4 << 20
-BLOCKS_PER_RANGE = 4
 MESSAGES = "block int, range int, round int, packed binary"
 
 Arrays = list[np.ndarray]
@@ -75,10 +74,12 @@ def answered(questions: DataFrame, kinds: Sequence[type], answer: Callable[[Arra
     """
 
     def answer_range(table: pa.Table) -> pa.Table:
-        parts = [unpack(x, kinds) for x in table.column("packed").to_pylist()]
-        ends = np.cumsum([len(p[0]) for p in parts])
-        replies = answer([np.concatenate(x) for x in zip(*parts, strict=True)])
-        split = [pack([r[end - len(p[0]):end] for r in replies]) for p, end in zip(parts, ends, strict=True)]
+        parts = [unpack(x.as_buffer(), kinds) for x in table.column("packed")]
+        ends = np.cumsum([0, *(len(p[0]) for p in parts)])
+        columns = [np.concatenate(x) for x in zip(*parts, strict=True)]
+        del parts
+        replies = answer(columns)
+        split = [pack([r[a:b] for r in replies]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
         return table.select(["block", "range", "round"]).append_column("packed", pa.array(split, pa.binary()))
 
     return questions.groupBy("range").applyInArrow(answer_range, MESSAGES)

@@ -197,8 +197,7 @@ def answer_windows(arrays: list[np.ndarray]) -> list[np.ndarray]:
 def repeated_units(docs: DataFrame, kind: Passages, finish: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
                    schema: str) -> DataFrame:
     """Apply ``finish`` to each block's documents, their boundaries in units and the units to remove."""
-    rows, blocks = exchange.in_blocks(docs)
-    ranges = max(1, blocks // exchange.BLOCKS_PER_RANGE)
+    rows, ranges = exchange.in_blocks(docs)
 
     def ask_paths(table: pa.Table) -> pa.Table:
         block = Block(table, kind)
