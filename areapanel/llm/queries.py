@@ -10,11 +10,17 @@ from areapanel.llm.decontaminate import benchmark_overlaps
 from areapanel.llm.language import identify_language
 from areapanel.llm.licenses import scan_licenses
 from areapanel.llm.mixing import mix_sources
+from areapanel.llm.perplexity import hold_out, score_texts
 from areapanel.llm.repeats import remove_repeated_bytes, remove_repeated_words
 from areapanel.llm.search import top_k_products
 from areapanel.sources.tables import read_table
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them."""
+    return score_texts(read_table(spark, folder, "documents"), hold_out())
+
+
 def documents_without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without 20-word passages that occur earlier."""
     return remove_repeated_words(read_table(spark, folder, "documents"))

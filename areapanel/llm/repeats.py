@@ -71,7 +71,7 @@ class Block:
     """The paths of one block of documents, found again the same way in every round."""
 
     def __init__(self, table: pa.Table, kind: Passages) -> None:
-        self.table, self.kind = exchange.ordered(table), kind
+        self.table, self.kind = exchange.documents_of(table), kind
         ids = self.table.column("doc_id").to_numpy()
         self.bounds, self.codes, parts, at = [np.zeros(1, np.int64)], [], [], 0
         for rows, data, offsets in chunks(self.table.column("text"), CHUNK):
@@ -275,7 +275,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
     shorter texts than the window stay whole; repeats within one document and
     documents with equal doc_id stay; other columns are ignored.
     """
-    kind = Passages(window, max(1, window // 3), words=False, within=False)
+    kind = Passages(window, max(1, window * 2 // 5), words=False, within=False)
 
     def finish(table: pa.Table, bounds: np.ndarray, gone: np.ndarray) -> pa.Table:
         total = np.concatenate([[0], np.cumsum(gone)])
