@@ -10,12 +10,19 @@ from areapanel.llm.decontaminate import benchmark_overlaps
 from areapanel.llm.language import identify_language
 from areapanel.llm.licenses import scan_licenses
 from areapanel.llm.mixing import mix_sources
+from areapanel.llm.neardup import near_duplicates
+from areapanel.llm.pages import extract_main_text
 from areapanel.llm.perplexity import hold_out, score_texts
 from areapanel.llm.repeats import remove_repeated_bytes, remove_repeated_words
 from areapanel.llm.search import top_k_products
 from areapanel.sources.tables import read_table
 
 
+def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a model of six sevenths of them."""
     return score_texts(read_table(spark, folder, "documents"), hold_out())
@@ -54,6 +61,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return top_k_products(read_table(spark, folder, "embeddings"), F.col("id") % 50 == 0)
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicates(read_table(spark, folder, "documents"))
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document enter the mixture of all sources."""
     return mix_sources(read_table(spark, folder, "documents")).drop("source", "copies")
