@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areapanel.llm.common import chunks, mixed, prefix_hashes, span_hashes, stored, word_spans
+from areapanel.llm.common import chunks, mixed, prefix_hashes, small_side, span_hashes, stored, word_spans
 from areapanel.llm.components import connected_components
 from areapanel.llm.repeats import sequence_prefix
 
@@ -162,8 +162,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([int(s.sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
-                pa.array([int(np.bitwise_xor.reduce(s, initial=np.uint64(0)).view(np.int64)) for s in spread]
-                         , pa.int64()),
+                pa.array([int(np.bitwise_xor.reduce(s, initial=np.uint64(0)).view(np.int64)) for s in spread],
+                         pa.int64()),
                 pa.array([(v >> np.uint64(32)).astype(np.uint32).tobytes() for v in values], pa.binary()),
                 pa.array(list(posted.view(np.int64)), pa.list_(pa.int64()))],
                 names=["doc_id", "n_shingles", "set_a", "set_b", "signature", "postings"])
@@ -178,8 +178,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     single = signed.join(leads, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     posts = single.select("doc_id", F.explode("postings").alias("group"))
-    common = posts.groupBy("group").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    met = posts.join(common, "group").groupBy("doc_id").agg(
+    common = stored(posts.groupBy("group").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "shared-pairs")
+    met = posts.join(small_side(common), "group").groupBy("doc_id").agg(
         F.array_sort(F.collect_list(F.struct("size", "group"))).alias("lists"))
     # The rarest pairs come first; those that no other document has take their places without being posted.
     places = F.greatest(F.lit(0), F.size("lists") - (COLLISIONS - 1))
@@ -192,8 +192,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
                     "families").withColumnRenamed("component_id", "group")
 
     sizes = family.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
-    members = family.join(sizes, "group").join(
-        texts, "doc_id").withColumnRenamed("text", "payload")
+    placed = small_side(stored(family.join(sizes, "group"), "family-members"))
+    members = texts.withColumnRenamed("text", "payload").join(placed, "doc_id")
     links = connected_components(linked(members, confirmed(width, percent), 4000))
     component = F.coalesce("component_id", "first_id")
     return (grouped.join(links.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
