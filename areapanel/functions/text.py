@@ -16,7 +16,7 @@ WHITESPACE_CHARS = " \t\n\r\f\u000b"
 # A decimal number such as 1234, 1234.0 or -7.5 (after outer white space is gone).
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # A whole number such as 2013 or 0012.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^[0-9]+$"
 
 
 def _col(c: Column | str) -> Column:

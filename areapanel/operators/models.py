@@ -94,6 +94,8 @@ def kmeans_clusters(scaled: DataFrame, key: str = "state", feature: str = "scale
         assigned = materialize(kmeans_assign(scaled, model, feature, "_raw_cluster"))
         if assigned.select("_raw_cluster").distinct().count() == k_eff:
             break
+    else:
+        raise RuntimeError(f"k-means left one of {k_eff} clusters empty for {RESTARTS} seeds")
     return renumber_by_centre(assigned, "_raw_cluster", feature, out)
 
 
@@ -168,10 +170,9 @@ def ridge_lines(train: DataFrame, x: str = "year", y: str = "total_crimes", by:
 
 def require_training_rows(line: DataFrame) -> DataFrame:
     """Fail the job when a line was fitted on no rows, instead of returning nulls."""
-    return line.withColumn(
-        "n_train",
-        F.when(F.col("n_train") == 0, F.raise_error(F.lit("ridge trend: empty training set")))
-        .otherwise(F.col("n_train")))
+    failure = F.raise_error(F.lit("ridge trend: empty training set"))
+    return line.withColumns({c: F.when(F.col("n_train") == 0, failure).otherwise(F.col(c))
+                             for c in ("slope", "intercept", "n_train")})
 
 
 def pooled_ridge_line(train: DataFrame, x: str = "year", y: str = "total_crimes",

@@ -212,18 +212,18 @@ def validation_summary(releases: dict[str, DataFrame], mapping: dict[str, str] =
         missing = F.col("_raw").isNull() | (stripped == "")
 
         def weighted(cond: Column) -> Column:
-            return F.sum(F.when(cond, n).otherwise(F.lit(0))).cast("long")
+            return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("long")
 
         parts.append(
             typed.agg(
-                F.sum(n).cast("long").alias("rows_read"),
+                F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("rows_read"),
                 weighted(F.col(MEASURE).isNotNull()).alias("rows_kept"),
                 weighted(missing).alias("rows_missing"),
                 weighted(~missing & F.col(MEASURE).isNull()).alias("rows_not_numeric"),
                 weighted(F.col("state").isNull()).alias("null_state"),
                 weighted(F.col("district").isNull()).alias("null_district"),
                 weighted(F.col("year").isNull()).alias("null_year"),
-                (F.sum(n) - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
+                (F.coalesce(F.sum(n), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
             ).select(F.lit(release).alias("release"), "*")
         )
     return union_by_name(*parts)

@@ -1,14 +1,17 @@
 """Writers for stage outputs.
 
-Every sink replaces its target as a whole (``mode("overwrite")``) so that
-re-running a job never appends to an earlier run's output.  Spark's file
-commit protocol stages task output under ``_temporary`` and publishes it only
-when the whole job commits, so a job that stops part-way leaves no visible
-partial rows; the next run replaces the location in full.
+Every sink replaces its target as a whole, so that re-running a job never
+appends to an earlier run's output.  :func:`sink_parquet` writes the new table
+beside the old one and swaps them when it is complete: a run that stops
+part-way leaves the old table readable.  The replaced table stays beside the
+new one under a name ending in ``.replaced-<id>`` until its owner removes it.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,8 +21,25 @@ COMMIT_AT_JOB_END = {"mapreduce.fileoutputcommitter.algorithm.version": "1"}
 
 
 def sink_parquet(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with ``df`` as Parquet; vector columns are written as they are."""
-    df.write.mode("overwrite").options(**COMMIT_AT_JOB_END).parquet(path)
+    """Replace ``path`` with ``df`` as Parquet once all of ``df`` is written."""
+    new = f"{path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
+    df.write.options(**COMMIT_AT_JOB_END).parquet(new)
+    swap_in(df.sparkSession, new, path)
+
+
+def swap_in(spark: SparkSession, new: str, path: str) -> None:
+    """Move the finished folder ``new`` to ``path``, keeping what stood there under another name."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    target, source = hadoop(path.rstrip("/")), hadoop(new)
+    old = hadoop(new.replace(".new-", ".replaced-"))
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    replaces = files.exists(target)
+    if replaces and not files.rename(target, old):
+        raise OSError(f"cannot move the earlier output away from {path}; the new one is complete in {new}")
+    if not files.rename(source, target):
+        if replaces:
+            files.rename(old, target)
+        raise OSError(f"cannot move the new output to {path}; it is complete in {new}")
 
 
 def sink_csv(df: DataFrame, path: str) -> None:
@@ -78,3 +98,13 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there; any other error is raised."""
+    try:
+        return read_parquet(spark, path, schema)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -18,23 +18,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapanel.functions.text import normalize_key
 from areapanel.operators import revisions as rev
-from areapanel.operators.joins import bounded_broadcast
 from areapanel.operators.lateness import flag_late, utc_day
 from areapanel.plans.revisions import APPLY_REVISIONS_SQL, upserted_releases
-from areapanel.session import fresh_dir, materialize
-from areapanel.sources.sinks import read_parquet, sink_parquet, sink_parquet_by
+from areapanel.session import fresh_dir
+from areapanel.sources.sinks import read_if_written, read_parquet, sink_parquet, sink_parquet_by
 from areapanel.streaming.releases import run_until_caught_up
 from areapanel.streaming.sources import REVISIONS_SCHEMA, revisions_stream
 
 LATE_SCHEMA = ("revision_id bigint, published_at timestamp, ingested_at timestamp, state string, "
                "district string, year int, change_kind string, watermark timestamp")
 COUNTS_SCHEMA = "area_key string, day date, upserts bigint, deletes bigint"
-SEEN_SCHEMA = "batch_id bigint, max_published timestamp"
+SEEN_SCHEMA = "batch_id bigint, last_arrival bigint, before bigint, through bigint"
 WINNERS_SCHEMA = ("state string, district string, year int, change_kind string, total_ipc_crimes double, "
                   "revision_id bigint, published_at timestamp, batch_id bigint")
 
@@ -93,24 +92,53 @@ def stream_revision_dedup(spark: SparkSession, folder: str, root: str | None = N
     return read_parquet(spark, state.deduped, REVISIONS_SCHEMA)
 
 
-def _carried_max(spark: SparkSession, state: RevisionStreamState, batch_id: int):
-    """Latest ``published_at`` of all batches before ``batch_id`` as a literal, or None.
+@dataclass(frozen=True)
+class Seen:
+    """What earlier batches leave behind, in microseconds: the last arrival and two maxima of ``published_at``.
 
-    The state table holds one row per batch, so this reads a handful of rows.
+    Deliveries that arrive at the same instant don't see each other, also when
+    a batch ends between them: those see ``before``, later ones ``through``.
     """
-    try:
-        seen = read_parquet(spark, state.seen, SEEN_SCHEMA)
-        value = seen.where(F.col("batch_id") < batch_id).agg(F.max("max_published")).first()[0]
-    except Exception:
+
+    last_arrival: int
+    before: int | None
+    through: int
+
+    def maximum(self) -> Column:
+        tied = F.unix_micros("ingested_at") == self.last_arrival
+        return F.timestamp_micros(F.when(tied, F.lit(self.before).cast("long")).otherwise(F.lit(self.through)))
+
+
+def _seen_before(spark: SparkSession, state: RevisionStreamState, batch_id: int) -> Seen | None:
+    """The newest record of the batches before ``batch_id``; the table holds one row per batch."""
+    seen = read_if_written(spark, state.seen, SEEN_SCHEMA)
+    if seen is None:
         return None
-    return None if value is None else F.lit(value).cast("timestamp")
+    row = seen.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).first()
+    return None if row is None else Seen(row["last_arrival"], row["before"], row["through"])
+
+
+def _seen_after(batch: DataFrame, seen: Seen | None) -> Seen | None:
+    """The record after ``batch``; a delivery older than the last recorded arrival is an error."""
+    arrival, published = F.unix_micros("ingested_at"), F.unix_micros("published_at")
+    first, last, newest = batch.agg(F.min(arrival), F.max(arrival), F.max(published)).first()
+    if last is None:
+        return seen
+    if seen is not None and first < seen.last_arrival:
+        raise ValueError("a delivery arrived before the last one already processed; lateness can't be told")
+    before = batch.where(arrival < last).agg(F.max(published)).first()[0]
+    if seen is None:
+        return Seen(last, before, newest)
+    earlier = seen.before if last == seen.last_arrival else max(seen.through, before or seen.through)
+    return Seen(last, earlier, max(seen.through, newest))
 
 
 def process_revision_batch(batch: DataFrame, batch_id: int, state: RevisionStreamState) -> None:
     """Flag late deliveries, store them, count the rest per area and day, and record the watermark state."""
     spark = batch.sparkSession
-    carried = _carried_max(spark, state, batch_id)
-    flagged = flag_late(batch, carried_max=carried).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    seen = _seen_before(spark, state, batch_id)
+    flagged = flag_late(batch, carried_max=None if seen is None else seen.maximum())
+    flagged = flagged.withColumn("batch_id", F.lit(batch_id).cast("long"))
     flagged = flagged.persist()
     late = flagged.where("late").select(
         "revision_id", "published_at", "ingested_at", "state", "district", "year", "change_kind",
@@ -121,10 +149,10 @@ def process_revision_batch(batch: DataFrame, batch_id: int, state: RevisionStrea
         F.count(F.when(F.col("change_kind") == "upsert", 1)).alias("upserts"),
         F.count(F.when(F.col("change_kind") == "delete", 1)).alias("deletes"))
     sink_parquet_by(counts.withColumn("batch_id", F.lit(batch_id).cast("long")), state.counts, "batch_id")
-    seen = flagged.agg(F.max("published_at").alias("max_published"))
-    if carried is not None:
-        seen = seen.select(F.greatest(F.col("max_published"), carried).alias("max_published"))
-    sink_parquet_by(seen.withColumn("batch_id", F.lit(batch_id).cast("long")), state.seen, "batch_id")
+    after = _seen_after(flagged, seen)
+    if after is not None:
+        sink_parquet_by(spark.createDataFrame([(batch_id, after.last_arrival, after.before, after.through)],
+                                              SEEN_SCHEMA), state.seen, "batch_id")
     flagged.unpersist()
 
 
@@ -137,18 +165,14 @@ def track_lateness(spark: SparkSession, folder: str, state: RevisionStreamState)
 
 
 def read_late(spark: SparkSession, state: RevisionStreamState) -> DataFrame:
-    try:
-        return read_parquet(spark, state.late, LATE_SCHEMA + ", batch_id bigint").drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], LATE_SCHEMA)
+    late = read_if_written(spark, state.late, LATE_SCHEMA + ", batch_id bigint")
+    return spark.createDataFrame([], LATE_SCHEMA) if late is None else late.drop("batch_id")
 
 
 def read_daily_counts(spark: SparkSession, state: RevisionStreamState) -> DataFrame:
     """Per (area, day) counts over all batches: the sum of each batch's partial counts."""
-    try:
-        partial = read_parquet(spark, state.counts, COUNTS_SCHEMA + ", batch_id bigint")
-        partial.limit(1).count()
-    except Exception:
+    partial = read_if_written(spark, state.counts, COUNTS_SCHEMA + ", batch_id bigint")
+    if partial is None:
         return spark.createDataFrame([], COUNTS_SCHEMA)
     return partial.groupBy("area_key", "day").agg(
         F.sum("upserts").cast("long").alias("upserts"), F.sum("deletes").cast("long").alias("deletes"))
@@ -170,45 +194,35 @@ def stream_revision_daily_counts(spark: SparkSession, folder: str, root: str | N
     return read_daily_counts(spark, state)
 
 
-def apply_revision_batch(batch: DataFrame, batch_id: int, base: DataFrame, state: RevisionStreamState) -> None:
-    """Store this batch's winning revision per key, then rewrite the maintained table's touched years.
+def store_batch_winners(batch: DataFrame, batch_id: int, state: RevisionStreamState) -> None:
+    """Store this batch's winning revision per key; a replayed batch overwrites its own winners.
 
-    The winner over the whole feed is the maximum of the per-batch winners,
-    and a maximum does not depend on the order the batches came in, so a
-    revision published earlier but delivered later never overrides a newer one.
+    The winner over the whole feed is the maximum of the per-batch winners.
+    A maximum depends neither on the order of the batches nor on repeated
+    deliveries, so no state of seen revisions is needed.
     """
-    spark = batch.sparkSession
     winners = rev.winning_revisions(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
     sink_parquet_by(winners, state.winners, "batch_id")
-    all_winners = read_parquet(spark, state.winners, WINNERS_SCHEMA).drop("batch_id")
-    overall = rev.combine_winners(all_winners)
-    touched = bounded_broadcast(materialize(winners.select(F.col("year").alias("_touched_year")).distinct()))
-    base_years = base.join(touched, F.col("year") == F.col("_touched_year"), "left_semi")
-    win_years = overall.join(touched, F.col("year") == F.col("_touched_year"), "left_semi")
-    sink_parquet_by(rev.apply_winners(base_years, win_years), state.table, "year",
-                    cluster_by=("state", "district"))
-
-
-def _exists(spark: SparkSession, path: str, schema: str) -> bool:
-    try:
-        read_parquet(spark, path, schema).limit(1).count()
-        return True
-    except Exception:
-        return False
 
 
 def maintain_revised_table(spark: SparkSession, folder: str, keyed: DataFrame, state: RevisionStreamState) -> None:
-    """Run the upsert stream: the keyed table is first stored whole, then revised batch by batch."""
-    if not _exists(spark, state.base, rev.KEYED_SCHEMA):
+    """Take in all landed revisions, then replace the maintained table once.
+
+    The table is the keyed base with the winners over all batches applied, so
+    a run that stops between the two steps is made good by the next one.
+    """
+    base = read_if_written(spark, state.base, rev.KEYED_SCHEMA)
+    if base is None:
         sink_parquet(keyed, state.base)
-    base = read_parquet(spark, state.base, rev.KEYED_SCHEMA)
-    if not _exists(spark, state.table, rev.REVISED_SCHEMA):
-        sink_parquet_by(base.select(*rev.KEY, "total_ipc_crimes", F.lit(None).cast("long").alias("revision_id")),
-                        state.table, "year", cluster_by=("state", "district"))
-    writer = (first_delivery_stream(spark, folder).writeStream
-              .foreachBatch(lambda df, epoch: apply_revision_batch(df, epoch, base, state))
+        base = read_parquet(spark, state.base, rev.KEYED_SCHEMA)
+    writer = (revisions_stream(spark, folder).writeStream
+              .foreachBatch(lambda df, epoch: store_batch_winners(df, epoch, state))
               .option("checkpointLocation", state.checkpoint))
     run_until_caught_up(writer)
+    winners = read_if_written(spark, state.winners, WINNERS_SCHEMA)
+    if winners is None:
+        winners = spark.createDataFrame([], WINNERS_SCHEMA)
+    sink_parquet(rev.apply_winners(base, rev.combine_winners(winners.drop("batch_id"))), state.table)
 
 
 def stream_revisions_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

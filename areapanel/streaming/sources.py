@@ -1,6 +1,6 @@
 """File streams over a landing folder, each under a declared schema.
 
-Files are picked up as they land in the folder; the stream's checkpoint
+A table is one file or a folder of part files.  Files are picked up as they land; the stream's checkpoint
 records which files each micro-batch took, so a restarted stream neither
 skips nor repeats a file.  Schemas are declared, never inferred, so a file
 with a drifting header cannot change a running stream.
@@ -23,27 +23,26 @@ REVISIONS_SCHEMA = (
 )
 
 
-def file_stream(spark: SparkSession, folder: str, pattern: str, schema: str,
-                max_files_per_trigger: int | None = 1) -> DataFrame:
-    """A Parquet file stream over ``folder``, taking only files whose name matches ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+def file_stream(spark: SparkSession, folder: str, table: str, schema: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files named ``<table>*.parquet`` and of those inside folders of that name."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def release_stream(spark: SparkSession, folder: str, release: str, table: str,
                    max_files_per_trigger: int = 64) -> DataFrame:
     """One release as a stream of rows under its own header (files named ``<table>*.parquet``)."""
-    return file_stream(spark, folder, f"{table}*.parquet", RELEASE_STREAM_SCHEMAS[release],
+    return file_stream(spark, folder, table, RELEASE_STREAM_SCHEMAS[release],
                        max_files_per_trigger)
 
 
-def revisions_stream(spark: SparkSession, folder: str, table: str = "ipc_revisions",
-                     max_files_per_trigger: int = 1) -> DataFrame:
-    """The revisions feed as a stream of deliveries, one landed file per micro-batch.
+def revisions_stream(spark: SparkSession, folder: str, table: str = "ipc_revisions") -> DataFrame:
+    """The revisions feed as a stream of deliveries, all landed files in one micro-batch.
 
-    Taking files one at a time keeps micro-batches in delivery order, which
-    the per-delivery watermark relies on.
+    Part files of one write are in no particular order; taking them together
+    lets the per-delivery watermark order their rows itself.
     """
-    return file_stream(spark, folder, f"{table}*.parquet", REVISIONS_SCHEMA, max_files_per_trigger)
+    return file_stream(spark, folder, table, REVISIONS_SCHEMA)

@@ -96,7 +96,7 @@ def test_text_numbers(spark):
     df = spark.createDataFrame([(c,) for c in cells], "v string")
     got = df.select(numeric_text("v").alias("d"), whole_number_text("v").alias("i")).collect()
     assert [r.d for r in got] == [12.0, None, None, None, None, None, 1234.0, 7.0, 0.5, 3.0, None, None, 99999999999.0]
-    assert [r.i for r in got] == [12, None, None, None, None, None, None, None, None, 3, None, None, None]
+    assert [r.i for r in got] == [12, None, None, None, None, None, None, None, None, None, None, None, None]
 
 
 def test_numeric_text_matches_a_python_reading(spark):
