@@ -1,8 +1,7 @@
 """Area spellings folded through an alias table.
 
 An alias table maps a spelling's normalised key to a canonical key.  It is
-a dimension (one row per spelling), joined with a size-checked broadcast
-and ``coalesce`` so unknown spellings keep their own key.
+a dimension (one row per spelling), joined with ``coalesce`` so unknown spellings keep their own key.
 """
 
 from __future__ import annotations
@@ -11,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areapanel.functions.text import normalize_key
-from areapanel.operators.joins import bounded_broadcast
 
 
 def spacing_aliases(clean: DataFrame, area: str = "state") -> DataFrame:
@@ -31,7 +29,7 @@ def spacing_aliases(clean: DataFrame, area: str = "state") -> DataFrame:
 def apply_aliases(df: DataFrame, aliases: DataFrame, key: str = "area_key", out: str = "area_key") -> DataFrame:
     """Replace ``key`` by its canonical key where the alias table names one."""
     table = aliases.select(F.col("alias").alias("_alias"), F.col("canonical").alias("_canonical"))
-    joined = df.join(bounded_broadcast(table), F.col(key) == F.col("_alias"), "left")
+    joined = df.join(table, F.col(key) == F.col("_alias"), "left")
     return joined.withColumn(out, F.coalesce(F.col("_canonical"), F.col(key))).drop("_alias", "_canonical")
 
 

@@ -15,20 +15,20 @@ from pyspark.sql import functions as F
 
 from areapanel.functions.format import intensity_color, marker_radius, minmax_intensity, popup_label
 from areapanel.functions.text import normalize_key
-from areapanel.operators.joins import bounded_broadcast
 from areapanel.session import materialize
 
+
 def gazetteer_join(df: DataFrame, gazetteer: DataFrame, key: str = "area_key",
                    name: str = "name", how: str = "inner") -> DataFrame:
     """Equi-join on the normalised key; ``inner`` drops areas the gazetteer lacks."""
     places = gazetteer.select(F.col(name).alias(key), "lat", "lon")
-    return df.join(bounded_broadcast(places), key, how)
+    return df.join(places, key, how)
 
 
 def unmatched(df: DataFrame, gazetteer: DataFrame, key: str = "area_key", name: str = "name") -> DataFrame:
     """Rows whose key finds no gazetteer name (an anti-join)."""
     places = gazetteer.select(F.col(name).alias(key))
-    return df.join(bounded_broadcast(places), key, "left_anti")
+    return df.join(places, key, "left_anti")
 
 
 def hotspot_markers(totals: DataFrame, gazetteer: DataFrame, area: str = "state",

@@ -135,7 +135,7 @@ def cluster_profiles(clustered: DataFrame, cluster: str = "cluster", total: str
     )
 
 
-def _ridge_slope(x: str, y: str, reg_param: float) -> Column:
+def ridge_slope(x: str, y: str, reg_param: float) -> Column:
     """Slope of ridge regression in one standardised feature, with intercept.
 
     Minimising ``1/(2n) * sum(r^2) + reg/2 * w_std^2`` on standardised x and y
@@ -160,7 +160,7 @@ def ridge_lines(train: DataFrame, x: str = "year", y: str = "total_crimes", by:
     by = by or []
     typed = train.select(*by, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
     fitted = typed.groupBy(*by).agg(
-        _ridge_slope("_x", "_y", reg_param).alias("slope"),
+        ridge_slope("_x", "_y", reg_param).alias("slope"),
         F.avg("_x").alias("_mx"), F.avg("_y").alias("_my"),
         F.count(F.lit(1)).alias("n_train"))
     means = [F.col("_mx").alias("mean_x"), F.col("_my").alias("mean_y")] if with_means else []

@@ -51,8 +51,13 @@ class HeaderCollisionError(ValueError):
 
 
 def normalize_columns(df: DataFrame, mapping: dict[str, str] = RELEASE_HEADERS) -> DataFrame:
-    """Rename known header variants exactly (case-sensitive); other columns pass through."""
-    names = [mapping.get(c, c) for c in df.columns]
+    """Rename known header variants exactly (case-sensitive); other columns pass through.
+
+    Spark's CSV reader numbers columns whose names differ at most in case
+    (``YEAR2``, ``Year5``); these count as the variants that they were.
+    """
+    plain = [c.removesuffix(str(i)) for i, c in enumerate(df.columns)]
+    names = [mapping.get(c, mapping.get(p, c)) for c, p in zip(df.columns, plain, strict=True)]
     clashes = sorted({n for n in names if names.count(n) > 1})
     if clashes:
         raise HeaderCollisionError(f"release has several columns mapping to {clashes}: {df.columns}")

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areapanel.functions.text import normalize_key
+from areapanel.operators.lateness import utc_day
+from areapanel.session import materialize
 
 KEY = ("state", "district", "year")
 KEYED_SCHEMA = "state string, district string, year int, total_ipc_crimes double, release string"
@@ -100,8 +102,8 @@ def combine_winners(winners: DataFrame) -> DataFrame:
     return best.select(*KEY, "_w.change_kind", "_w.total_ipc_crimes", "_w.revision_id", "_w.published_at")
 
 
-def apply_winners(keyed: DataFrame, winners: DataFrame) -> DataFrame:
-    """Apply winning revisions to a keyed table: upserts set or insert, deletes remove.
+def merge_winners(keyed: DataFrame, winners: DataFrame) -> DataFrame:
+    """Per key of a keyed table or of its winning revisions: ``before`` and ``after`` (null where absent), revision_id.
 
     Table rows and winners (each unique per key) are unioned with a side
     marker and reduced per key by one hash aggregation of fixed-width
@@ -119,11 +121,14 @@ def apply_winners(keyed: DataFrame, winners: DataFrame) -> DataFrame:
         F.max(F.when(side == 0, F.col("total_ipc_crimes"))).alias("_base_total"),
         F.max(F.when(side == 1, F.col("total_ipc_crimes"))).alias("_rev_total"),
         F.max(F.when(side == 1, F.col("revision_id"))).alias("revision_id"))
-    revised = F.col("_revised") == 1
-    return merged.where(~(revised & F.col("_delete"))).select(
-        *KEY,
-        F.when(revised, F.col("_rev_total")).otherwise(F.col("_base_total")).alias("total_ipc_crimes"),
-        F.when(revised, F.col("revision_id")).alias("revision_id"))
+    after = F.when(F.col("_revised") == 0, F.col("_base_total")).when(~F.col("_delete"), F.col("_rev_total"))
+    return merged.select(*KEY, F.col("_base_total").alias("before"), after.alias("after"), "revision_id")
+
+
+def apply_winners(keyed: DataFrame, winners: DataFrame) -> DataFrame:
+    """Apply winning revisions to a keyed table: upserts set or insert, deletes remove."""
+    return merge_winners(keyed, winners).where("after is not null").select(
+        *KEY, F.col("after").alias("total_ipc_crimes"), "revision_id")
 
 
 def apply_revisions(keyed: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -139,25 +144,17 @@ def revised_totals(revised: DataFrame) -> DataFrame:
         F.count("revision_id").alias("n_revised"))
 
 
-def revision_impact(before: DataFrame, after: DataFrame) -> DataFrame:
-    """How each (state, year) total moved between two keyed tables, and how many keys were deleted.
+def revision_impact(keyed: DataFrame, revisions: DataFrame) -> DataFrame:
+    """How much the revisions moved each (state, year) total, and how many keys they deleted.
 
-    Both tables are unioned with a side marker and reduced per key, then per
-    (state, year): no join, two aggregations.
+    The merge per key already holds the figure before and after, so both sides
+    are summed from one pass over the keyed table.
     """
-    b = before.select(*KEY, F.col("total_ipc_crimes").alias("_b"), F.lit(None).cast("double").alias("_a"),
-                      F.lit(1).alias("_in_b"), F.lit(0).alias("_in_a"))
-    a = after.select(*KEY, F.lit(None).cast("double").alias("_b"), F.col("total_ipc_crimes").alias("_a"),
-                     F.lit(0).alias("_in_b"), F.lit(1).alias("_in_a"))
-    per_key = b.unionByName(a).groupBy(*KEY).agg(
-        F.max("_b").alias("_b"), F.max("_a").alias("_a"), F.max("_in_b").alias("_in_b"),
-        F.max("_in_a").alias("_in_a"))
-    return per_key.groupBy("state", "year").agg(
-        F.coalesce(F.sum("_b"), F.lit(0.0)).alias("before_total"),
-        F.coalesce(F.sum("_a"), F.lit(0.0)).alias("after_total"),
-        F.count(F.when((F.col("_in_b") == 1) & (F.col("_in_a") == 0), 1)).alias("keys_deleted"),
-    ).withColumn("change", F.col("after_total") - F.col("before_total")).select(
-        "state", "year", "before_total", "after_total", "change", "keys_deleted")
+    merged = merge_winners(keyed, winning_revisions(first_deliveries(revisions)))
+    before, after = (F.coalesce(F.sum(c), F.lit(0.0)) for c in ("before", "after"))
+    return merged.where("before is not null or after is not null").groupBy("state", "year").agg(
+        before.alias("before_total"), after.alias("after_total"), (after - before).alias("change"),
+        F.count(F.when(F.col("after").isNull(), 1)).alias("keys_deleted"))
 
 
 def revision_history(revisions: DataFrame) -> DataFrame:
@@ -176,3 +173,41 @@ def revision_history(revisions: DataFrame) -> DataFrame:
         F.when(usable, 1).otherwise(0).desc(), F.col("published_at").desc(), F.col("revision_id").desc())
     return (rows.withColumn("revision_no", F.row_number().over(w).cast("int"))
             .withColumn("wins", usable & (F.row_number().over(last_usable) == 1)))
+
+
+def monthly_vintages(keyed: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Yearly totals as they stood at the end of each month in which revisions were arriving (UTC).
+
+    Returns (month, year, total_crimes, n_subareas, n_revised) for every month
+    from the first arrival to the last; an empty feed gives no rows.  Each key
+    contributes only the months in which its figure changed, as differences
+    that are summed per month and year and then added up over the months, so
+    the keyed table is not repeated for each month.
+    """
+    feed = first_deliveries(revisions.select("revision_id", "published_at", "ingested_at", *KEY, "change_kind",
+                                             "total_ipc_crimes"))
+    arrived = F.trunc(utc_day("ingested_at"), "month")
+    first, last = (feed.agg(f(arrived)).scalar() for f in (F.min, F.max))
+    usable = feed.where("not (change_kind = 'upsert' and total_ipc_crimes is null)")
+    latest = F.max(F.struct("published_at", "revision_id", "change_kind", "total_ipc_crimes")).alias("latest")
+    changes = usable.select(*key_columns(), arrived.alias("month"), "published_at", "revision_id", "change_kind",
+                            "total_ipc_crimes").groupBy(*KEY, "month").agg(latest)
+    rows = keyed.select(*KEY, F.col("total_ipc_crimes").alias("base")).unionByName(changes, allowMissingColumns=True)
+
+    in_time = Window.partitionBy(*KEY).orderBy(F.col("month").asc_nulls_first())
+    so_far = rows.select(*KEY, "month", F.max("latest").over(in_time).alias("w"), F.max("base").over(in_time).alias("base"))
+    figure = F.when(F.col("w").isNull(), F.col("base")).when(F.col("w.change_kind") != "delete",
+                                                             F.col("w.total_ipc_crimes"))
+    state = so_far.select(
+        *KEY, "month", F.coalesce(figure, F.lit(0.0)).alias("total_crimes"),
+        figure.isNotNull().cast("long").alias("n_subareas"),
+        (figure.isNotNull() & F.col("w").isNotNull()).cast("long").alias("n_revised"))
+    sums = ["total_crimes", "n_subareas", "n_revised"]
+    steps = state.select("year", F.coalesce("month", first).alias("month"), *[
+        (F.col(c) - F.coalesce(F.lag(c).over(in_time), F.lit(0))).alias(c) for c in sums])
+    steps = materialize(steps.groupBy("year", "month").agg(*[F.sum(c).alias(c) for c in sums]))
+    months = steps.select("year").distinct().select("year", F.explode(F.sequence(
+        first, last, F.expr("interval 1 month"))).alias("month"))
+    by_month = Window.partitionBy("year").orderBy("month")
+    return months.join(steps, ["year", "month"], "left").select(
+        "month", "year", *[F.sum(F.coalesce(c, F.lit(0))).over(by_month).alias(c) for c in sums]).where("n_subareas > 0")

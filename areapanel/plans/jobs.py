@@ -18,15 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapanel.operators.panel import area_totals, area_year_totals
-from areapanel.operators.prepare import CLEAN_SCHEMA, clean_rows
+from areapanel.operators.prepare import CLEAN_SCHEMA, CSV_RELEASE_HEADERS, clean_rows
 from areapanel.operators.report import summary_lines
 from areapanel.operators import hotspots
-from areapanel.operators.joins import bounded_broadcast
 from areapanel.plans.models import CLUSTERED_SCHEMA, FORECAST_SCHEMA, clustered_areas, forecast_table
 from areapanel.plans.common import with_clean
 from areapanel.session import fresh_dir, materialize
-from areapanel.sources.sinks import read_parquet, sink_parquet, sink_parquet_by, sink_text
-from areapanel.sources.tables import RELEASE_TABLES, read_releases, read_table
+from areapanel.sources.sinks import EXACT_TEXT, read_parquet, sink_csv, sink_parquet, sink_parquet_by, sink_text
+from areapanel.sources.tables import RELEASE_TABLES, read_csv_releases, read_releases, read_table, scan_csv_text
 
 PANEL_SCHEMA = "state string, year int, total_crimes double"
 MARKER_SCHEMA = ("state string, area_key string, lat double, lon double, total double, intensity double, "
@@ -79,9 +78,20 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, CLEAN_SCHEMA)
 
 
-def prepare_job(spark: SparkSession, folder: str, out: str) -> None:
+def clean_csv_releases(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean table of releases stored as CSV under their published headers."""
+    return clean_rows(read_csv_releases(spark, folder), CSV_RELEASE_HEADERS)
+
+
+def prepare_job(spark: SparkSession, folder: str, out: str, from_csv: bool = False) -> None:
     """Stage 1: read each release under its own header, merge and clean, write the clean table."""
-    write_clean_table(clean_rows(read_releases(spark, folder)), out)
+    write_clean_table(clean_csv_releases(spark, folder) if from_csv else clean_rows(read_releases(spark, folder)), out)
+
+
+def prepare_csv_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Merge CSV releases into a clean CSV table for tools that read no Parquet; return it as read back."""
+    sink_csv(clean_csv_releases(spark, folder), out, **EXACT_TEXT)
+    return scan_csv_text(spark, out, CLEAN_SCHEMA)
 
 
 def analyse_job(spark: SparkSession, clean_path: str, outputs: StageOutputs) -> None:
@@ -102,9 +112,9 @@ def present_job(spark: SparkSession, panel_path: str, gazetteer: DataFrame, outp
     sink_text(read_parquet(spark, outputs.report_table, REPORT_SCHEMA), outputs.report_text)
 
 
-def run_stages(spark: SparkSession, folder: str, outputs: StageOutputs) -> DataFrame:
+def run_stages(spark: SparkSession, folder: str, outputs: StageOutputs, from_csv: bool = False) -> DataFrame:
     """Run prepare, analyse and present in order; return the report lines as written."""
-    prepare_job(spark, folder, outputs.clean)
+    prepare_job(spark, folder, outputs.clean, from_csv)
     analyse_job(spark, outputs.clean, outputs)
     present_job(spark, outputs.panel, read_table(spark, folder, "area_gazetteer"), outputs)
     return read_parquet(spark, outputs.report_table, REPORT_SCHEMA)
@@ -163,11 +173,9 @@ def refresh_panel_years(stored_panel: str, all_clean: DataFrame, new_clean: Data
     """Recompute the stored panel for the years ``new_clean`` touches; other year folders stay.
 
     The touched years are found by a semi-join (null-safe, so a null year is a
-    year too), so no list of years passes through the driver.  The year set is
-    broadcast after a size check: shuffling the clean rows by year instead
-    would put each year's rows into one task.
+    year too), so no list of years passes through the driver.
     """
-    touched = bounded_broadcast(materialize(new_clean.select(F.col("year").alias("_touched_year")).distinct()))
+    touched = materialize(new_clean.select(F.col("year").alias("_touched_year")).distinct())
     affected = all_clean.join(touched, F.col("year").eqNullSafe(F.col("_touched_year")), "left_semi")
     sink_parquet_by(area_year_totals(affected), stored_panel, "year", cluster_by=("state",))
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapanel.operators import models
-from areapanel.operators.joins import bounded_broadcast
 from areapanel.operators import panel as ops
 from areapanel.plans.common import PANEL_SQL, clean_table, sql_key, state_panel, with_clean
 from areapanel.plans.maps import hotspot_table
@@ -71,7 +70,7 @@ def markers_with_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Hotspot markers carrying their area's cluster, for colouring the map by cluster."""
     clusters = cluster_areas(spark, folder).select("state", "cluster")
     markers = hotspot_table(spark, folder)
-    return markers.join(bounded_broadcast(clusters), "state").select(
+    return markers.join(clusters, "state").select(
         "state", "area_key", "lat", "lon", "total", "intensity", "cluster")
 
 

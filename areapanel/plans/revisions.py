@@ -8,7 +8,7 @@ from areapanel.operators import revisions as ops
 from areapanel.operators.lateness import latency_profile
 from areapanel.operators.prepare import canonical_release_rows
 from areapanel.plans.releases import CANONICAL_CTE
-from areapanel.session import fresh_dir, materialize
+from areapanel.session import fresh_dir
 from areapanel.sources.sinks import read_parquet, sink_parquet
 from areapanel.sources.tables import RELEASE_TABLES, read_releases, read_table
 
@@ -45,14 +45,8 @@ def revised_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revision_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """How much each area's yearly total moved because of the revisions.
-
-    The keyed table is checkpointed once, since both sides of the comparison
-    start from it.
-    """
-    before = materialize(upserted_releases(spark, folder))
-    after = ops.apply_revisions(before, read_table(spark, folder, "ipc_revisions"))
-    return ops.revision_impact(before, after)
+    """How much each area's yearly total moved because of the revisions."""
+    return ops.revision_impact(upserted_releases(spark, folder), read_table(spark, folder, "ipc_revisions"))
 
 
 def _k(col: str) -> str:
@@ -121,3 +115,26 @@ FROM r"""
 def revision_latency_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per area key: delay from publication to arrival of revisions, to size the stream's allowed lateness."""
     return latency_profile(read_table(spark, folder, "ipc_revisions"))
+
+
+def yearly_total_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """The yearly totals as they stood at each month's end while revisions came in, to reproduce earlier reports."""
+    return ops.monthly_vintages(upserted_releases(spark, folder), read_table(spark, folder, "ipc_revisions"))
+
+
+YEARLY_TOTAL_VINTAGES_SQL = f"""WITH {KEYED_CTE},
+rev AS (SELECT DISTINCT ON (revision_id) *, ingested_at AT TIME ZONE 'UTC' AS arrived FROM ipc_revisions),
+months AS (SELECT unnest(generate_series(date_trunc('month', min(arrived)), date_trunc('month', max(arrived)),
+                                         INTERVAL 1 MONTH)) AS month FROM rev),
+win AS (SELECT m.month, {_k('state')} AS state, {_k('district')} AS district, year, change_kind, total_ipc_crimes
+        FROM rev JOIN months m ON arrived < m.month + INTERVAL 1 MONTH
+        WHERE NOT (change_kind = 'upsert' AND total_ipc_crimes IS NULL)
+        QUALIFY ROW_NUMBER() OVER (PARTITION BY m.month, {_k('state')}, {_k('district')}, year
+                                   ORDER BY published_at DESC, revision_id DESC) = 1),
+base AS (SELECT month, state, district, year, total_ipc_crimes FROM keyed, months),
+figures AS (SELECT month, year, 0 AS revised, total_ipc_crimes FROM base b
+            WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.month = b.month AND w.state = b.state
+                              AND w.district = b.district AND w.year = b.year)
+            UNION ALL SELECT month, year, 1, total_ipc_crimes FROM win WHERE change_kind <> 'delete')
+SELECT CAST(month AS DATE) AS month, year, SUM(total_ipc_crimes) AS total_crimes, CAST(COUNT(*) AS BIGINT) AS n_subareas,
+       CAST(SUM(revised) AS BIGINT) AS n_revised FROM figures GROUP BY ALL"""

@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 # Publish task output only at job commit, never task by task.
 COMMIT_AT_JOB_END = {"mapreduce.fileoutputcommitter.algorithm.version": "1"}
+# CSV in which quotes are doubled and nothing else is escaped, so that any text survives a round trip.
+EXACT_TEXT = {"escape": '"', "quoteAll": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def sink_parquet(df: DataFrame, path: str) -> None:
@@ -42,14 +44,15 @@ def swap_in(spark: SparkSession, new: str, path: str) -> None:
         raise OSError(f"cannot move the new output to {path}; it is complete in {new}")
 
 
-def sink_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with ``df`` as CSV part files, each with a header line.
+def sink_csv(df: DataFrame, path: str, **options: str) -> None:
+    """Replace ``path`` with ``df`` as CSV part files, each with a header line, once all of ``df`` is written.
 
-    Spark's CSV writer strips outer white space from text fields by default, so
-    a CSV hand-off trims names; :func:`areapanel.functions.text.clean_name`
-    does the same for the Parquet hand-off.
+    Spark's CSV writer strips outer white space from text fields by default;
+    with the options ``EXACT_TEXT`` every text is written as it is.
     """
-    df.write.mode("overwrite").options(**COMMIT_AT_JOB_END).option("header", "true").csv(path)
+    new = f"{path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
+    df.write.options(**COMMIT_AT_JOB_END, **options).option("header", "true").csv(new)
+    swap_in(df.sparkSession, new, path)
 
 
 def sink_text(lines: DataFrame, path: str, order: str = "line_no", text: str = "line") -> None:

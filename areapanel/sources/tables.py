@@ -71,6 +71,23 @@ def scan_csv_dataset(spark: SparkSession, folder: str, schema: StructType | str
     return scan_csv(spark, folder, schema)
 
 
+def scan_csv_text(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """CSV with a header line in every file, whose texts may hold commas, doubled quotes and line breaks.
+
+    Without a schema all columns are text, so no pass over the data infers
+    types.  A file whose header differs from the others fails the job.  Line
+    breaks within texts keep Spark from splitting a file, so large inputs
+    should come as several files.
+    """
+    reader = spark.read.options(header="true", multiLine="true", escape='"', enforceSchema="false", mode="FAILFAST")
+    return (reader.schema(schema) if schema is not None else reader).csv(path)
+
+
+def read_csv_releases(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Every district release stored as ``<table>.csv``, a file or a folder of files, under its published header."""
+    return {name: scan_csv_text(spark, f"{folder.rstrip('/')}/{table}.csv") for name, table in RELEASE_TABLES.items()}
+
+
 def year_range(spark: SparkSession, first: int = 2015, last: int = 2020) -> DataFrame:
     """One ``year int`` row per year from ``first`` to ``last``, both included."""
     return spark.range(first, last + 1).select(F.col("id").cast("int").alias("year"))
