@@ -23,6 +23,8 @@ from areapanel.llm.common import chunks, fold_of, mixed, prefix_hashes, span_has
 TUNING_FOLDS = 8
 TRAIN, TUNE, HELD_OUT = 0, 1, 2
 KINDS = (np.uint64, np.uint32, np.uint32)
+# A block's own counts are small; those of the whole corpus may exceed 32 bits.
+TOTALS = (np.int64, np.int64)
 # Codes of the end of a text; it also stands before the first word of the next.
 END = np.uint64(0x5851F42D4C957F2D)
 PAIR = np.uint64(0x9E3779B97F4A7C15)
@@ -61,7 +63,7 @@ def count_totals(columns: list[np.ndarray]) -> np.ndarray:
 def add_counts(columns: list[np.ndarray]) -> list[np.ndarray]:
     keys, *counts = columns
     _, at = np.unique(keys, return_inverse=True)
-    return [np.bincount(at, c).astype(np.uint32)[at] for c in counts]
+    return [np.bincount(at, c).astype(np.int64)[at] for c in counts]
 
 
 class Counted:
@@ -72,8 +74,8 @@ class Counted:
         codes, self.bounds = tokens(self.table)
         words, pairs = keys_of(codes)
         keys, at = np.unique(np.concatenate([words, pairs]), return_inverse=True)
-        train, tune = exchange.reply(replies, table.column("flag")[0].as_py(), KINDS[1:])
-        counts = (train.astype(np.int64) + tune if tuned else train.astype(np.int64))[at]
+        train, tune = exchange.reply(replies, table.column("flag")[0].as_py(), TOTALS)
+        counts = (train + tune if tuned else train)[at]
         self.word, self.pair = counts[:len(codes)], counts[len(codes):]
         end = np.flatnonzero(codes == END)[0]
         self.before = np.concatenate([[self.word[end]], self.word[:-1]])
