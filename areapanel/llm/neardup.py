@@ -6,8 +6,8 @@ their ``K - T + 1`` rarest pairs, so only those are posted, and pairs that no
 other document has are skipped.  Documents that meet under a pair and collide
 often enough form candidate families; within a family, links are confirmed on
 the full sets of shingles.  Long posting lists and large families are cut into
-tiles that are compared two by two, and only the links that connect new
-documents leave a task, so nothing grows with the square of a group.
+tiles.  One document, the hub, visits all tiles of its group; what it connects
+isn't compared again, and only links that connect documents leave a task.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areapanel.llm.common import chunks, mixed, prefix_hashes, small_side, span_hashes, stored, word_spans
@@ -107,20 +107,9 @@ def spanning_links(ids: np.ndarray, match: np.ndarray) -> list[tuple[int, int]]:
         label = new
 
 
-def linked(rows: DataFrame, match: Callable[[pa.Array], np.ndarray], rows_per_task: int) -> DataFrame:
-    """Links (a, b) between documents of the same group that ``match``, enough to connect them.
-
-    ``rows`` are (group, size, doc_id, payload) with the number of rows of
-    each group.  A group of more than ``TILE`` rows is compared tile by tile.
-    """
-    tiles = F.ceil(F.col("size") / TILE).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), tiles).cast("int")
-    others = F.when(tiles == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), tiles - 1), own))
-    placed = rows.select("*", own.alias("own"), F.explode(others).alias("other"))
-    placed = placed.select("doc_id", "payload", F.xxhash64(
-        "group", F.least("own", "other"), F.greatest("own", "other")).alias("key"))
-    count = rows.agg(F.sum(F.greatest(F.lit(1), tiles - 1))).first()[0] or 0
-    tasks = int(count // rows_per_task) + 1
+def compared(placed: DataFrame, match: Callable[[pa.Array], np.ndarray], rows_per_task: int) -> DataFrame:
+    """Links (a, b) that connect the matching documents of each key; ``placed`` has key, doc_id and payload."""
+    tasks = placed.count() // rows_per_task + 1
 
     def compare(table: pa.Table) -> pa.Table:
         keys, ids, payloads = (joined(table.column(c)) for c in ("key", "doc_id", "payload"))
@@ -139,6 +128,50 @@ def linked(rows: DataFrame, match: Callable[[pa.Array], np.ndarray], rows_per_ta
             .applyInArrow(compare, "a long, b long"))
 
 
+def group_sizes(rows: DataFrame) -> DataFrame:
+    """Number of rows and smallest document, the hub, of each group."""
+    return rows.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("hub"))
+
+
+def tiles_of(rows: str) -> Column:
+    return F.ceil(F.col(rows) / TILE).cast("int")
+
+
+def linked(rows: DataFrame, match: Callable[[pa.Array], np.ndarray], rows_per_task: int) -> DataFrame:
+    """Links (a, b) between documents of the same group that ``match``, enough to connect them.
+
+    ``rows`` are (group, size, hub, doc_id, payload).  A group of more than
+    ``TILE`` rows is dealt over tiles, and its hub joins every tile.  Documents
+    that reach the hub in their tile are connected already, so only the others
+    are compared with the rest of the group.  A large group of near copies thus
+    takes work in proportion to its size.
+    """
+    spread = F.pmod(F.xxhash64("doc_id"), tiles_of("size")).cast("int")
+    tiles = F.when(F.col("doc_id") == F.col("hub"), F.sequence(F.lit(0), tiles_of("size") - 1)).otherwise(F.array(spread))
+    dealt = rows.select("group", "doc_id", "payload", F.explode(tiles).alias("tile"))
+    links = stored(compared(dealt.select("doc_id", "payload", F.xxhash64("group", "tile").alias("key")),
+                            match, rows_per_task), "tile-links")
+
+    large = rows.where(F.col("size") > TILE)
+    reached = links.select(F.col("a").alias("doc_id"), F.col("b").alias("hub"))
+    apart = stored(large.where("doc_id <> hub").select("group", "doc_id", "hub").distinct()
+                   .join(reached, ["doc_id", "hub"], "left_anti")
+                   .select("group", "doc_id", F.lit(True).alias("apart")), "apart-from-hubs")
+    if apart.isEmpty():
+        return links
+    counts = stored(apart.groupBy("group").agg(F.count(F.lit(1)).alias("n_apart")), "apart-counts")
+    rest = (large.join(small_side(counts), "group").join(small_side(apart), ["group", "doc_id"], "left")
+            .withColumn("n_near", F.greatest(F.lit(1), F.col("size") - F.col("n_apart"))))
+    # Tiles of documents apart from the hub come first; each meets every other tile, the rest meet only those.
+    far, near, hashed = tiles_of("n_apart"), tiles_of("n_near"), F.xxhash64("doc_id")
+    own = F.when(F.col("apart"), F.pmod(hashed, far)).otherwise(far + F.pmod(hashed, near)).cast("int")
+    others = F.when(F.col("apart"), F.array_remove(F.sequence(F.lit(0), far + near - 1), own)).otherwise(
+        F.sequence(F.lit(0), far - 1))
+    met = rest.select("group", "doc_id", "payload", own.alias("own"), F.explode(others).alias("other"))
+    key = F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("key")
+    return links.unionByName(compared(met.select("doc_id", "payload", key), match, rows_per_task))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Groups of documents (doc_id, text) linked by sharing ``percent`` of their word shingles.
 
@@ -186,13 +219,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     rare = met.select("doc_id", F.explode(F.slice("lists", F.lit(1), places)).alias("list"))
     rows = stored(rare.select("list.group", "doc_id").join(single.select("doc_id", "signature"), "doc_id")
                   .withColumnRenamed("signature", "payload"), "postings")
-    sizes = rows.groupBy("group").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    family = connected_components(linked(rows.join(sizes, "group"), collisions, 100_000))
+    family = connected_components(linked(rows.join(group_sizes(rows).where("size > 1"), "group"), collisions, 100_000))
     family = stored(family.unionByName(family.select(F.col("component_id").alias("doc_id"), "component_id").distinct()),
                     "families").withColumnRenamed("component_id", "group")
 
-    sizes = family.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
-    placed = small_side(stored(family.join(sizes, "group"), "family-members"))
+    placed = small_side(stored(family.join(group_sizes(family), "group"), "family-members"))
     members = texts.withColumnRenamed("text", "payload").join(placed, "doc_id")
     links = connected_components(linked(members, confirmed(width, percent), 4000))
     component = F.coalesce("component_id", "first_id")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from areapanel.llm import exchange
+from areapanel.llm import exchange, neardup
 from areapanel.llm.decontaminate import benchmark_overlaps
 from areapanel.llm.language import identify_language
 from areapanel.llm.licenses import scan_licenses
@@ -80,7 +80,9 @@ def test_repeated_bytes(docs, texts):
     assert {r[0]: tuple(r)[1:] for r in remove_repeated_bytes(docs).collect()} == want
 
 
-def test_near_duplicates(docs, texts):
+@pytest.mark.parametrize("tile", [5, 1024])
+def test_near_duplicates(docs, texts, tile, monkeypatch):
+    monkeypatch.setattr(neardup, "TILE", tile)
     sets = []
     for text in texts:
         words = (text or "").lower().split()
