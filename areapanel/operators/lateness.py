@@ -58,15 +58,16 @@ def utc_day(ts: Column | str) -> Column:
 
 
 def latency_profile(deliveries: DataFrame, area: str = "state", event_col: str = "published_at",
-                    arrival_col: str = "ingested_at", accuracy: int = 10000) -> DataFrame:
+                    arrival_col: str = "ingested_at", key: str = "revision_id",
+                    accuracy: int = 10000) -> DataFrame:
     """Per normalised area key: how long revisions took from publication to arrival.
 
-    First deliveries only (repeats are identical rows, dropped by ``distinct``).  ``p50_hours`` and ``p90_hours`` are approximate
-    percentiles (values of real rows, rank error about ``1/accuracy``);
+    First deliveries only: repeats of a ``key`` are identical rows, dropped by
+    ``distinct``.  ``p50_hours`` and ``p90_hours`` are approximate percentiles (values of real rows, rank error about ``1/accuracy``);
     ``share_over_one_day`` and the counts are exact.  All are partial
     aggregates, so a busy area is combined per task before the shuffle.
     """
-    first = deliveries.distinct()
+    first = deliveries.select(key, area, event_col, arrival_col).distinct()
     hours = (F.unix_micros(F.col(arrival_col)) - F.unix_micros(F.col(event_col))) / F.lit(3_600_000_000.0)
     rows = first.select(normalize_key(area).alias("area_key"), hours.alias("_h"))
     q = F.percentile_approx("_h", [0.5, 0.9], accuracy)

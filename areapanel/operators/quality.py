@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +29,7 @@ def overlapping_keys(canonical: DataFrame) -> DataFrame:
                                  "total_ipc_crimes").agg(F.count(F.lit(1)).alias("_n"))
     grouped = distinct_rows.groupBy("k_state", "k_district", "year").agg(
         F.sum("_n").alias("n_rows"),
-        F.count_distinct("release").alias("n_releases"),
+        F.size(F.collect_set("release")).cast("long").alias("n_releases"),  # a few releases at most
         F.min("total_ipc_crimes").alias("min_total"),
         F.max("total_ipc_crimes").alias("max_total"),
         F.count(F.lit(1)).alias("_distinct"))
@@ -89,14 +92,12 @@ def offence_sum_mismatches(releases: dict[str, DataFrame], mapping: dict[str, st
         types = {f.name: f.dataType for f in named.schema.fields}
         offences = [c for c in named.columns if c not in KEPT_COLUMNS and mapping.get(c, c) not in KEPT_COLUMNS]
         counts = [as_double_measure(c, types[c]) for c in offences]
-        present = F.filter(F.array(*counts), lambda v: v.isNotNull())
         total = as_double_measure(MEASURE, types[MEASURE])
         parts.append(named.select(
             F.lit(release).alias("release"), F.col("state").cast("string").alias("state"),
             F.col("district").cast("string").alias("district"), F.col("year").cast("int").alias("year"),
             total.alias("reported"),
-            F.when(F.size(present) == len(counts),
-                   F.aggregate(present, F.lit(0.0), lambda acc, v: acc + v)).alias("offence_sum")))
+            reduce(add, counts, F.lit(0.0)).alias("offence_sum")))  # null if any count is
     rows = union_by_name(*parts)
     return rows.where(F.col("reported") != F.col("offence_sum")).withColumn(
         "difference", F.col("reported") - F.col("offence_sum"))

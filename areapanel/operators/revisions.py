@@ -165,8 +165,8 @@ def revision_history(revisions: DataFrame) -> DataFrame:
     value never win).  The window is partitioned by key, and a key holds only
     the few revisions it ever received.
     """
-    rows = first_deliveries(revisions).select(
-        *key_columns(), "revision_id", "published_at", "change_kind", "total_ipc_crimes")
+    used = ["revision_id", "published_at", "change_kind", "total_ipc_crimes"]
+    rows = first_deliveries(revisions.select(*KEY, *used)).select(*key_columns(), *used)
     usable = ~((F.col("change_kind") == "upsert") & F.col("total_ipc_crimes").isNull())
     w = Window.partitionBy(*KEY).orderBy("published_at", "revision_id")
     last_usable = Window.partitionBy(*KEY).orderBy(

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areapanel.operators import models
+from areapanel.operators import hotspots, models
 from areapanel.operators import panel as ops
 from areapanel.plans.common import PANEL_SQL, clean_table, sql_key, state_panel, with_clean
-from areapanel.plans.maps import hotspot_table
+from areapanel.plans.maps import gazetteer
 from areapanel.session import fresh_dir, materialize
 from areapanel.sources.sinks import read_parquet, sink_parquet
 
@@ -68,8 +68,9 @@ def cluster_areas_unseeded(spark: SparkSession, folder: str) -> DataFrame:
 
 def markers_with_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Hotspot markers carrying their area's cluster, for colouring the map by cluster."""
-    clusters = cluster_areas(spark, folder).select("state", "cluster")
-    markers = hotspot_table(spark, folder)
+    panel = materialize(state_panel(spark, folder))
+    clusters = clustered_areas(panel).select("state", "cluster")
+    markers = hotspots.hotspot_markers(ops.area_totals(panel, keep_null_area=False), gazetteer(spark, folder))
     return markers.join(clusters, "state").select(
         "state", "area_key", "lat", "lon", "total", "intensity", "cluster")
 

@@ -163,12 +163,11 @@ FROM (SELECT state, year, total_crimes,
 def area_alias_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Area-year totals with spellings that differ only in white space or case folded into one area.
 
-    The alias table is derived from the clean rows themselves and checkpointed
-    once (a few rows), so its size check and the join read it instead of
-    deriving it again.
+    The releases are summed per raw area and year first; spellings are found
+    and folded in that small panel.
     """
-    clean = clean_table(spark, folder)
-    return aliases.alias_folded_panel(clean, materialize(aliases.spacing_aliases(clean)))
+    panel = materialize(state_panel(spark, folder))
+    return aliases.alias_folded_panel(panel, aliases.spacing_aliases(panel), value="total_crimes")
 
 
 AREA_ALIAS_PANEL_SQL = with_clean(
