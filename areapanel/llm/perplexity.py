@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from areapanel.llm import exchange
 from areapanel.llm.common import chunks, fold_of, mixed, prefix_hashes, span_hashes, stored, word_spans
 
+# A block's words, pairs and their counts take many times the memory of its text.
+BLOCK_BYTES = 2 << 20
 # Documents with this remainder of CRC-32 tune the mixture weights.
 TUNING_FOLDS = 8
 TRAIN, TUNE, HELD_OUT = 0, 1, 2
@@ -118,7 +120,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     docs = docs.select("doc_id", "text", held_out.cast("boolean").alias("held"))
     tuning = F.pmod(F.shiftright(F.crc32(F.col("doc_id").cast("string").cast("binary")), 8), F.lit(TUNING_FOLDS)) == 0
     flag = F.when(F.col("held"), HELD_OUT).when(tuning, TUNE).otherwise(TRAIN)
-    rows, ranges = exchange.in_blocks(docs, flag=flag)
+    rows, blocks = exchange.in_blocks(docs, flag=flag, block_bytes=BLOCK_BYTES)
+    ranges = (blocks + 1) // 2
 
     def ask(table: pa.Table) -> pa.Table:
         codes, _ = tokens(exchange.documents_of(table))

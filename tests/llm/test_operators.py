@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from areapanel.llm import exchange, neardup
+from areapanel.llm import exchange, neardup, perplexity
 from areapanel.llm.decontaminate import benchmark_overlaps
 from areapanel.llm.language import identify_language
 from areapanel.llm.licenses import scan_licenses
@@ -50,6 +50,7 @@ def docs(spark, texts):
 @pytest.fixture(autouse=True)
 def many_blocks(monkeypatch):
     monkeypatch.setattr(exchange.in_blocks, "__defaults__", ("text", "doc_id", None, 4096))
+    monkeypatch.setattr(perplexity, "BLOCK_BYTES", 4096)
 
 
 def removed(units, size, seen, owner):
