@@ -70,12 +70,40 @@ SENTENCES = {
                    "license or at your option any later version",
     "mpl-terms": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "unlicense-grant": "this is free and unencumbered software released into the public domain",
+    # Published notices hold stops and blank lines inside their sentences; these are the parts between them.
+    "apache-at": "you may obtain a copy of the license at",
+    "apache-url": "http www apache org licenses license 2 0",
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as "
+                 "published by the free software foundation",
+    "gpl-2-or": "either version 2 of the license or at your option any later version",
+    "gpl-3-or": "either version 3 of the license or at your option any later version",
+    "gpl-2-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as "
+                   "published by the free software foundation either version 2 of the license or at your option any "
+                   "later version",
+    "gpl-3-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as "
+                   "published by the free software foundation either version 3 of the license or at your option any "
+                   "later version",
+}
+
+# Other wordings of known sentences, normalised.
+WORDINGS = {
+    "licensed under the apache license version 2 0 the license": "notice:Apache-2.0",
+    "https www apache org licenses license 2 0": "apache-url",
+    # Without a blank line around the address, the sentence runs on to the next stop.
+    **{f"you may obtain a copy of the license at {scheme} www apache org licenses license 2 0 unless required by "
+       "applicable law or agreed to in writing software distributed under the license is distributed on an as is "
+       "basis without warranties or conditions of any kind either express or implied": "apache-copy"
+       for scheme in ("http", "https")},
+    # The stop of "v. 2.0" ends the sentence; no other version speaks of a source code form.
+    "this source code form is subject to the terms of the mozilla public license v": "mpl-terms",
 }
 
 # Rules in order: the licence and the sentences that must follow one another.
 RULES = [
     ("Apache-2.0", ["notice:Apache-2.0", "apache-use", "apache-copy"]),
+    ("Apache-2.0", ["notice:Apache-2.0", "apache-use", "apache-at", "apache-url"]),
     ("Apache-2.0", ["apache-use", "apache-copy"]),
+    ("Apache-2.0", ["apache-use", "apache-at", "apache-url"]),
     ("MIT", ["notice:MIT", "mit-grant", "mit-notice"]),
     ("MIT", ["mit-grant", "mit-notice"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
@@ -83,6 +111,7 @@ RULES = [
     ("ISC", ["isc-grant"]),
     ("GPL-2.0-or-later", ["gpl-2-later"]),
     ("GPL-3.0-or-later", ["gpl-3-later"]),
+    *[(f"GPL-{n}.0-or-later", ids) for n in (2, 3) for ids in ([f"gpl-{n}-terms"], ["gpl-terms", f"gpl-{n}-or"])],
     ("MPL-2.0", ["mpl-terms"]),
     ("Unlicense", ["unlicense-grant"]),
     *[(name, [f"notice:{name}"]) for name in LICENSE_NAMES],
@@ -91,7 +120,7 @@ RULES = [
 
 def known_sentences(spark: SparkSession) -> DataFrame:
     """Every known sentence with its identifier; short notices are built from their parts."""
-    rows = {text: name for name, text in SENTENCES.items()}
+    rows = {text: name for name, text in SENTENCES.items()} | WORDINGS
     for license_id, names in LICENSE_NAMES.items():
         for subject in SUBJECTS:
             for notice in NOTICES:
@@ -105,9 +134,12 @@ def sentences(text: Column) -> Column:
     """Sentences in order; one that runs over several lines is followed by each of its lines.
 
     Licence texts wrap their sentences, while short notices stand on a line of
-    their own, with or without a stop before them.
+    their own, with or without a stop before them.  A line without letters and
+    digits is a blank one, since notices often stand in comments.  A grant
+    begins a sentence even when a copyright line without a stop precedes it.
     """
-    pieces = F.split(text, r"(?<=[.:;!?])\s+|\n\s*\n")
+    pieces = F.split(text, r"(?<=[.:;!?])\s+|\n[^\p{L}\p{N}]*\n|"
+                           r"\s+(?=Permission\s+(?:is\s+hereby|to\s+use)\b|Redistribution\s+and\s+use\s)")
     return F.flatten(F.transform(pieces, lambda p: F.when(
         F.contains(p, F.lit("\n")), F.concat(F.array(p), F.split(p, "\n"))).otherwise(F.array(p))))
 
