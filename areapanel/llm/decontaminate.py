@@ -9,16 +9,17 @@ word.  All steps are DataFrame expressions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areapanel.llm.common import small_side, stored
 
-# 1: the word is hashed, 0: any word may stand there.  A text with every fourth
-# or every third word replaced still has windows that match.
-MASKS = ("1110111", "11011011")
+# Masks for items of at least so many words.  1: the word is hashed, 0: any word may stand there.  Wherever a quarter
+# of an item's words is replaced, or of 20 words of a longer one, at least one mask still lies on equal words only.
+MASKS = {6: ("11101", "100111", "1101001"), 3: ("111", "1101", "1011"), 2: ("11",), 1: ("1",)}
 
 
 def word_hashes(text: Column) -> Column:
@@ -34,15 +35,15 @@ def seeds(rows: DataFrame, masks: Sequence[str], place: str) -> DataFrame:
     starts = F.when(n >= shortest, F.sequence(F.lit(0), n - shortest))
     at = rows.select("*", F.explode(starts).alias(place))
 
-    def seed(number: int, mask: str) -> Column:
+    def seed(mask: str) -> Column:
         under = [F.get("words", F.col(place) + i) for i, used in enumerate(mask) if used == "1"]
-        return F.when(F.col(place) + len(mask) <= n, F.xxhash64(F.lit(number), *under))
+        return F.when(F.col(place) + len(mask) <= n, F.xxhash64(F.lit(int(mask, 2)), *under))
 
-    keys = F.explode(F.array(*[seed(i, m) for i, m in enumerate(masks)])).alias("seed")
+    keys = F.explode(F.array(*[seed(m) for m in masks])).alias("seed")
     return at.select(*[c for c in at.columns if c != "words"], keys).where("seed is not null")
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, masks: Sequence[str] = MASKS,
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, masks: Mapping[int, Sequence[str]] = MASKS,
                        similarity: float = 0.75, passage: int = 20) -> DataFrame:
     """Pairs of a document (doc_id, text) and a benchmark item (item_id, text) found in it.
 
@@ -51,15 +52,19 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, masks: Sequence[st
     longer item.  Returns doc_id, item_id, matched_words, item_words and
     start_word (where the item would begin, from 0; negative if its beginning
     is cut off), one row per pair with its best alignment.  Null and empty
-    texts match nothing, nor do items shorter than the shortest mask; equal
-    rows count once; other columns are ignored.
+    texts match nothing; equal rows count once; other columns are ignored.
+    A lower ``similarity`` than the default needs ``masks`` of fewer words.
     """
     items = stored(benchmark.where("text is not null").select("item_id", word_hashes(F.col("text")).alias("words"))
                    .distinct(), "benchmark-words")
-    known = stored(seeds(items, masks, "item_at").distinct(), "benchmark-seeds")
+    fewest = F.coalesce(*[F.when(F.size("words") >= n, n) for n in sorted(masks, reverse=True)])
+    found = items.select(fewest.alias("n")).where("n is not null").distinct().collect()  # a row for each set of masks
+    used = [row["n"] for row in found] or [max(masks)]
+    known = stored(reduce(DataFrame.unionByName, [seeds(items.where(fewest == n), masks[n], "item_at") for n in used])
+                   .distinct(), "benchmark-seeds")
     texts = docs.where("text is not null").select("doc_id", word_hashes(F.col("text")).alias("words"))
     hits = stored(
-        seeds(texts, masks, "doc_at").join(small_side(known), "seed")
+        seeds(texts, [m for n in used for m in masks[n]], "doc_at").join(small_side(known), "seed")
         .select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("start_word")).distinct(),
         "benchmark-hits")
 

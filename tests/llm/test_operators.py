@@ -130,6 +130,19 @@ def test_benchmark_overlaps_allow_replaced_words(spark, texts):
     assert got == [(1, 7, 24, 3), (2, 7, 19, 1)]
 
 
+def test_benchmark_items_of_any_length(spark):
+    rng, items, rows = random.Random(3), [], []
+    for n in [*range(1, 21), 30] * 6:
+        words = [f"q{len(items)}x{i}" for i in range(n)]
+        items.append((len(items), " ".join(words)))
+        for i in rng.sample(range(min(n, 20)), min(n, 20) // 4):
+            words[i] = "other"
+        rows.append((len(rows), " ".join(["before", *words[:20], "after"])))
+    found = benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, text string"),
+                               spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(i, i) for i in range(len(items))]
+
+
 def test_licenses(spark):
     rows = [(1, "Intro.\nReleased under the MIT License.\nMore"), (2, None), (3, "No permission."),
             (4, "Licensed under the Apache License, Version 2.0 (the License);\n# you may not use this file except in "
