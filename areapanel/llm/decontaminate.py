@@ -48,8 +48,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, masks: Mapping[int
     """Pairs of a document (doc_id, text) and a benchmark item (item_id, text) found in it.
 
     An item counts as found when, at one alignment, the document repeats at
-    least ``similarity`` of the item's words, or of ``passage`` words of a
-    longer item.  Returns doc_id, item_id, matched_words, item_words and
+    least ``similarity`` of the item's words, or of ``passage`` consecutive
+    words of a longer item.  Returns doc_id, item_id, matched_words, item_words and
     start_word (where the item would begin, from 0; negative if its beginning
     is cut off), one row per pair with its best alignment.  Null and empty
     texts match nothing; equal rows count once; other columns are ignored.
@@ -58,8 +58,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, masks: Mapping[int
     items = stored(benchmark.where("text is not null").select("item_id", word_hashes(F.col("text")).alias("words"))
                    .distinct(), "benchmark-words")
     fewest = F.coalesce(*[F.when(F.size("words") >= n, n) for n in sorted(masks, reverse=True)])
-    found = items.select(fewest.alias("n")).where("n is not null").distinct().collect()  # a row for each set of masks
-    used = [row["n"] for row in found] or [max(masks)]
+    sets = items.select(fewest.alias("n")).where("n is not null").distinct().collect()  # a row for each set of masks
+    used = [row["n"] for row in sets] or [max(masks)]
     known = stored(reduce(DataFrame.unionByName, [seeds(items.where(fewest == n), masks[n], "item_at") for n in used])
                    .distinct(), "benchmark-seeds")
     texts = docs.where("text is not null").select("doc_id", word_hashes(F.col("text")).alias("words"))
@@ -74,10 +74,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, masks: Mapping[int
     same = F.filter(F.sequence(F.lit(0), F.size("item") - 1),
                     lambda i: F.get("words", F.when(F.col("start_word") + i >= 0, F.col("start_word") + i))
                     == F.get("item", i))
+    least = F.ceil(F.lit(similarity) * F.least(F.size("item"), F.lit(passage))).cast("int")
+
+    def matched(places: Column) -> Column:
+        """How many places match, or null if no passage holds enough of them."""
+        near = F.zip_with(F.slice(places, least, F.size(places)), places, lambda last, first: last - first < passage)
+        return F.when(F.exists(near, lambda x: x), F.size(places))
+
+    # The array of one element has the matching places worked out once for each alignment.
     found = aligned.select("doc_id", "item_id", "start_word", F.size("item").alias("item_words"),
-                           F.size(same).alias("matched_words"))
-    enough = F.col("matched_words") >= F.lit(similarity) * F.least(F.col("item_words"), F.lit(passage))
-    best = found.where(enough).groupBy("doc_id", "item_id").agg(
+                           F.get(F.transform(F.array(same), matched), F.lit(0)).alias("matched_words"))
+    best = found.where("matched_words is not null").groupBy("doc_id", "item_id").agg(
         F.max(F.struct("matched_words", "item_words", (-F.col("start_word")).alias("before"))).alias("best"))
     return best.select("doc_id", "item_id", "best.matched_words", "best.item_words",
                        (-F.col("best.before")).alias("start_word"))

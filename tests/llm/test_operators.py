@@ -143,6 +143,14 @@ def test_benchmark_items_of_any_length(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(i, i) for i in range(len(items))]
 
 
+def test_scattered_words_of_a_long_item_are_no_overlap(spark):
+    item = [f"q{i}" for i in range(1000)]
+    text = [w if i < 8 or i % 20 == 0 else "other" for i, w in enumerate(item)]
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(item[500:515]))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert [(r["doc_id"], r["matched_words"]) for r in benchmark_overlaps(docs, items).collect()] == [(2, 15)]
+
+
 def test_licenses(spark):
     rows = [(1, "Intro.\nReleased under the MIT License.\nMore"), (2, None), (3, "No permission."),
             (4, "Licensed under the Apache License, Version 2.0 (the License);\n# you may not use this file except in "
