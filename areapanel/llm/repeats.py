@@ -32,7 +32,7 @@ CHUNK = 1 << 20
 PATHS, WINDOWS = 1, 2
 # Answers about a path: nothing equal elsewhere, an earlier source has all of it, or it branches.
 ALONE, EARLIER, BRANCHES = 0, 1, 2
-PATH_KINDS = (np.uint64, np.uint32, np.int64, np.int32)
+PATH_KINDS = (np.uint64, np.uint64, np.uint8, np.int64, np.int32)
 WINDOW_KINDS = (np.uint64, np.int64, np.int32)
 
 
@@ -117,10 +117,10 @@ class Block:
                 place.astype(np.int32), first + at, count]
 
     def path_questions(self) -> tuple[np.ndarray, list[np.ndarray]]:
-        """One question for each anchor; path 0 says that it branches within the block."""
-        path = np.maximum(self.path[self.asked] >> np.uint64(32), np.uint64(1))
-        path = np.where(self.branches, np.uint64(0), path).astype(np.uint32)
-        return self.anchor[self.asked], [path, self.doc[self.asked], self.place[self.asked]]
+        """One question for each anchor: its path, whether it branches within the block, and the first source."""
+        path = np.where(self.branches, np.uint64(0), self.path[self.asked])
+        return self.anchor[self.asked], [path, self.branches.astype(np.uint8), self.doc[self.asked],
+                                         self.place[self.asked]]
 
     def settle_paths(self, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each path has an earlier source, and which others to compare by window."""
@@ -169,17 +169,19 @@ def leads(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def answer_paths(arrays: list[np.ndarray]) -> list[np.ndarray]:
-    anchor, path, doc, place = arrays
-    order = np.lexsort((place, doc, path, anchor))
-    a, p, d, q = anchor[order], path[order], doc[order], place[order]
+    anchor, path, open_, doc, place = arrays
+    order = np.lexsort((place, doc, path, open_ == 0, anchor))
+    a, p, o, d, q = anchor[order], path[order], open_[order] > 0, doc[order], place[order]
     starts, first = leads(a)
     if not len(a):
         return [np.zeros(0, np.uint8)]
     last = np.append(starts[1:], len(a)) - 1
     group = np.searchsorted(starts, first)
-    branches = (p[first] == 0) | (p[last][group] != p[first])
-    _, lead = leads(a * np.uint64(BASE) + p)
-    earlier = (p > 0) & ((d != d[lead]) | (q != q[lead]))
+    branches = o[first] | (p[last][group] != p[first])
+    new = np.ones(len(a), bool)
+    new[1:] = (a[1:] != a[:-1]) | (p[1:] != p[:-1]) | (o[1:] != o[:-1])
+    lead = np.flatnonzero(new)[np.cumsum(new) - 1]
+    earlier = ~o & ((d != d[lead]) | (q != q[lead]))
     out = np.empty(len(a), np.uint8)
     out[order] = np.where(earlier, EARLIER, np.where(branches, BRANCHES, ALONE))
     return [out]

@@ -6,10 +6,11 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from areapanel.llm import exchange, neardup
+from areapanel.llm import exchange, neardup, repeats
 from areapanel.llm.decontaminate import benchmark_overlaps
 from areapanel.llm.language import identify_language
 from areapanel.llm.licenses import scan_licenses
@@ -80,6 +81,24 @@ def test_repeated_bytes(docs, texts):
     assert {r[0]: tuple(r)[1:] for r in remove_repeated_bytes(docs).collect()} == want
 
 
+def test_paths_are_told_apart_by_all_bits_of_their_hashes():
+    def block(doc_id):
+        text = " ".join(f"w{i}" for i in range(20)).encode()
+        row = {"block": pa.array([0], pa.int32()), "flag": pa.array([0]), "doc_id": pa.array([doc_id]),
+               "text": pa.array([text])}
+        packed = exchange.pack_documents(iter([pa.RecordBatch.from_pydict(row)]))
+        return repeats.Block(pa.Table.from_batches(packed), repeats.Passages(20, 8, words=True, within=True))
+
+    def answers(*blocks):
+        asked = [(anchor, *rest) for anchor, rest in (b.path_questions() for b in blocks)]
+        return repeats.answer_paths([np.concatenate(x) for x in zip(*asked, strict=True)])[0].tolist()
+
+    first, second = block(1), block(2)
+    assert answers(first, second) == [repeats.ALONE, repeats.EARLIER]
+    second.path = second.path ^ np.uint64(1)  # another text whose hash differs in the last bit only
+    assert answers(first, second) == [repeats.BRANCHES, repeats.BRANCHES]
+
+
 @pytest.mark.parametrize("tile", [5, 1024])
 def test_near_duplicates(docs, texts, tile, monkeypatch):
     monkeypatch.setattr(neardup, "TILE", tile)
