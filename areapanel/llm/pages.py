@@ -31,7 +31,8 @@ CELLS = 20_000
 
 SKIPPED = "script|style|noscript|template|svg|title|iframe|object|textarea|select"
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SKIPPED})\b.*?(?:</\1\s*>|\Z)"
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>"""
+    rf"|<({SKIPPED})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-z][^>]*>|<[!?][^>]*>""", re.S | re.I)
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body button dd details dialog div dl dt fieldset figcaption figure footer form "

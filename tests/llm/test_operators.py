@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from areapanel.llm import exchange, neardup, repeats
+from areapanel.llm import exchange, neardup, pages, repeats
 from areapanel.llm.decontaminate import benchmark_overlaps
 from areapanel.llm.language import identify_language
 from areapanel.llm.licenses import scan_licenses
@@ -282,3 +282,10 @@ def test_main_text(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     text = "Title & more\n\nFirst line.\n\nSecond line of the text."
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)}
+
+
+def test_main_text_after_icons_and_custom_elements():
+    # Made-up page for this test.
+    page = ("<nav><svg class='a>b' width='9'/><a href='/'>Home</a></nav><title-bar>Bar</title-bar>"
+            "<select-box></select-box><p>First <svg><path d='M0'/><text>drawn</text></svg>line.</p><svg/><p>Second line.</p>")
+    assert [text for text, _, _ in pages.blocks_of(page)] == ["Home", "Bar", "First line.", "Second line."]
