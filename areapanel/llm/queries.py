@@ -9,10 +9,12 @@ from areapanel.llm.common import fold_of
 from areapanel.llm.decontaminate import benchmark_overlaps
 from areapanel.llm.language import identify_language
 from areapanel.llm.licenses import scan_licenses
+from areapanel.llm.lines import drop_repeated_lines
 from areapanel.llm.mixing import mix_sources
 from areapanel.llm.neardup import near_duplicates
 from areapanel.llm.pages import extract_main_text
 from areapanel.llm.perplexity import hold_out, score_texts
+from areapanel.llm.ranking import rank_documents
 from areapanel.llm.repeats import remove_repeated_bytes, remove_repeated_words
 from areapanel.llm.search import top_k_products
 from areapanel.sources.tables import read_table
@@ -69,3 +71,14 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document enter the mixture of all sources."""
     return mix_sources(read_table(spark, folder, "documents")).drop("source", "copies")
+
+
+def best_documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without lines that at least five documents hold."""
+    kept = drop_repeated_lines(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
