@@ -47,11 +47,8 @@ def test_run_all_stages_is_rerunnable(spark, small_dir):
     again = jobs.run_all_stages(spark, small_dir, root)
     assert_same_rows(again, small_dir, PRESENT_SUMMARY_REPORT_SQL)
     files_after = sorted(os.path.relpath(p, root) for p in glob.glob(f"{root}/*/*") if "part-" not in p)
-    # Replaced tables stay beside the new ones, out of the way of readers.
-    current = [f for f in files_after if ".replaced-" not in f]
-    assert files_before == current
-    aside = {f.split(".replaced-")[0] for f in files_after if ".replaced-" in f}
-    assert aside == {"clean", "panel", "clusters", "forecast", "markers", "report_lines"}
+    # The outputs replaced here are this process's own, so no copies are left.
+    assert files_before == files_after
     outputs = jobs.StageOutputs(root)
     assert jobs.read_clean_table(spark, outputs.clean).count() == duckdb_rows(
         small_dir, with_clean("SELECT COUNT(*) AS n FROM clean")).n[0]
