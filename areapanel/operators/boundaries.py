@@ -14,18 +14,30 @@ def single_areas(rows: DataFrame, out: str) -> DataFrame:
         F.min("state").alias(out), F.max("state").alias("_last")).where(F.col(out) == F.col("_last")).drop("_last")
 
 
+def moved_subareas(keyed: DataFrame, roster: DataFrame, since: int) -> DataFrame:
+    """(district, new): subareas whose area in ``roster`` (state, district) differs from the one before ``since``.
+
+    A subarea counts only if its name stands for one area both in the rows
+    before ``since`` and in the roster.
+    """
+    earlier = single_areas(keyed.where(F.col("year") < since), "old")
+    return earlier.join(single_areas(roster, "new"), "district").where("old <> new").select("district", "new")
+
+
+def restate_rows(rows: DataFrame, moves: DataFrame, since: int) -> DataFrame:
+    """Rows (state, district, year, ...) with ``area``: the new one for moved subareas before ``since``; and ``moved``."""
+    new = F.when(F.col("year") < since, F.col("new"))
+    return rows.join(moves, "district", "left").withColumns(
+        {"area": F.coalesce(new, "state"), "moved": new.isNotNull()}).drop("state", "new")
+
+
 def restate_areas(keyed: DataFrame, roster: DataFrame, since: int) -> DataFrame:
-    """Move rows before ``since`` to the area that their subarea has in ``roster`` (state, district).
+    """Move rows before ``since`` to the area that their subarea has in ``roster``; all other rows keep their area.
 
-    A subarea moves only if its name stands for one area both in the rows
-    before ``since`` and in the roster; all other rows keep their area.
     Returns (area, district, year, total_ipc_crimes, moved).
     """
-    earlier = F.col("year") < since
-    moves = single_areas(keyed.where(earlier), "old").join(single_areas(roster, "new"), "district").where("old <> new")
-    new = F.when(earlier, F.col("new"))
-    return keyed.join(moves, "district", "left").select(
-        F.coalesce(new, "state").alias("area"), "district", "year", "total_ipc_crimes", new.isNotNull().alias("moved"))
+    return restate_rows(keyed, moved_subareas(keyed, roster, since), since).select(
+        "area", "district", "year", "total_ipc_crimes", "moved")
 
 
 def restated_panel(restated: DataFrame) -> DataFrame:

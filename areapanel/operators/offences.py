@@ -49,6 +49,21 @@ def offence_panel(counts: DataFrame) -> DataFrame:
     return sums.withColumn("share", F.when(total != 0, F.col("cases") / total))
 
 
+def offence_cube(counts: DataFrame) -> DataFrame:
+    """Cases by area, year and offence with every subtotal up to the grand total.
+
+    A column that a row adds up over is null and has its ``all_`` flag set; a
+    key that is null in the data is a group of its own, with the flag unset.
+    The cells are summed per area, year and offence first, so that only those
+    few sums are multiplied for the eight groupings.
+    """
+    keys = {"area_key": "all_areas", "year": "all_years", "offence": "all_offences"}
+    sums = counts.groupBy(*keys).agg(F.sum("cases").alias("_cases"), F.count(F.lit(1)).alias("_cells"))
+    return sums.cube(*keys).agg(
+        *[(F.grouping(key) == 1).alias(flag) for key, flag in keys.items()],
+        F.sum("_cases").alias("cases"), F.sum("_cells").alias("n_cells"))
+
+
 def offence_mixes(counts: DataFrame) -> DataFrame:
     """Per subarea: total_cases and, in one column per offence, its share of them; subareas without cases are left out."""
     named = counts.where("area_key is not null and district_key is not null")

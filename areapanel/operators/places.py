@@ -14,6 +14,8 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from areapanel.functions.text import normalize_key
+
 # Metric suffixes of the 2014 headers and the long-table column each fills.
 METRICS = {"cases_reported": "cases", "value_of_property_stolen": "value_stolen"}
 TOTAL_PLACE = "total"
@@ -94,6 +96,21 @@ def places_long(df: DataFrame, area_col: str, with_metric: bool, keep_subtotals:
         "state", "year", "_c.place", "_c.offence", *[f"_c.{m}" for m in metrics])
 
 
+def compare_sources(panel: DataFrame, places: DataFrame) -> DataFrame:
+    """District cases (area_key, year, offence, cases) beside the total place's count of the long place tables.
+
+    Offences that the place tables don't know are left out, as are subtotal
+    rows.  A figure that only one side has is kept, without a difference.
+    """
+    totals = places.where((F.col("place") == TOTAL_PLACE) & F.col("cases").isNotNull()).withColumn(
+        "area_key", normalize_key("state")).where(~is_subtotal(F.col("area_key")))
+    keys = ["area_key", "year", "offence"]
+    known = F.broadcast(places.select("offence").distinct())  # Named by the tables' headers, so a handful.
+    district = panel.join(known, "offence").select(*keys, F.col("cases").alias("district_cases"))
+    place = totals.groupBy(*keys).agg(F.sum("cases").cast("double").alias("place_cases"))
+    return district.join(place, keys, "full").withColumn("difference", F.col("district_cases") - F.col("place_cases"))
+
+
 def _sum_present(cols: list[Column]) -> Column:
     """Row-wise sum ignoring nulls; null when every part is null."""
     present = F.filter(F.array(*cols), lambda x: x.isNotNull())

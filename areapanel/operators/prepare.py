@@ -100,10 +100,11 @@ def _typed_columns(df: DataFrame, raw: bool = False, strict: bool = False) -> li
     return out
 
 
-def conform_release(df: DataFrame, mapping: dict[str, str] = RELEASE_HEADERS, strict: bool = False) -> DataFrame:
-    """One release as ``(state, district, year, total_ipc_crimes)``, typed, nothing dropped."""
-    named = select_present(normalize_columns(df, mapping))
-    return named.select(*_typed_columns(named, strict=strict))
+def conform_release(df: DataFrame, mapping: dict[str, str] = RELEASE_HEADERS, strict: bool = False,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """One release as ``(state, district, year, total_ipc_crimes)``, typed, nothing dropped, and the columns ``keep``."""
+    named = select_present(normalize_columns(df, mapping), (*KEPT_COLUMNS, *keep))
+    return named.select(*_typed_columns(named, strict=strict), *keep)
 
 
 def cast_columns(df: DataFrame, strict: bool = False) -> DataFrame:

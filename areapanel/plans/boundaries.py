@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from areapanel.operators import boundaries as ops
 from areapanel.operators.prepare import normalize_columns
 from areapanel.operators.revisions import key_columns
-from areapanel.plans.revisions import KEYED_CTE, _k, upserted_releases
+from areapanel.plans.revisions import KEYED_CTE, sql_name_key, upserted_releases
 from areapanel.session import fresh_dir
 from areapanel.sources.sinks import read_parquet, sink_parquet
 from areapanel.sources.tables import read_releases
@@ -15,12 +15,16 @@ from areapanel.sources.tables import read_releases
 RESTATED_SCHEMA = "area string, district string, year int, total_ipc_crimes double, moved boolean"
 
 
+def release_roster(spark: SparkSession, folder: str) -> DataFrame:
+    """(state, district) of every row of 2014 in the newest release, whatever its figures."""
+    newest = normalize_columns(read_releases(spark, folder)["2014"])
+    return newest.select(*key_columns()).where("year = 2014").drop("year")
+
+
 def restated_subareas(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the keyed subarea-year table on the areas of 2014 and return it as written."""
     out = out or fresh_dir(spark, "restated_subareas")
-    newest = normalize_columns(read_releases(spark, folder)["2014"])
-    roster = newest.select(*key_columns()).where("year = 2014")
-    sink_parquet(ops.restate_areas(upserted_releases(spark, folder), roster, 2014), out)
+    sink_parquet(ops.restate_areas(upserted_releases(spark, folder), release_roster(spark, folder), 2014), out)
     return read_parquet(spark, out, RESTATED_SCHEMA)
 
 
@@ -34,8 +38,8 @@ def subarea_surges(spark: SparkSession, folder: str) -> DataFrame:
     return ops.surges(restated_subareas(spark, folder))
 
 
-_RESTATED_CTE = f"""{KEYED_CTE},
-roster AS (SELECT DISTINCT {_k('states_uts')} AS state, {_k('district')} AS district FROM district_ipc_2014
+RESTATED_CTE = f"""{KEYED_CTE},
+roster AS (SELECT DISTINCT {sql_name_key('states_uts')} AS state, {sql_name_key('district')} AS district FROM district_ipc_2014
            WHERE year = 2014),
 was AS (SELECT district, min(state) AS state FROM keyed WHERE year < 2014 GROUP BY 1 HAVING count(DISTINCT state) = 1),
 now AS (SELECT district, min(state) AS state FROM roster WHERE district IS NOT NULL
@@ -44,11 +48,11 @@ restated AS (SELECT CASE WHEN k.year < 2014 AND was.state IS NOT NULL AND now.st
                          ELSE k.state END AS area, k.state AS old, k.district, k.year, k.total_ipc_crimes AS y
              FROM keyed k LEFT JOIN was USING (district) LEFT JOIN now USING (district))"""
 
-PANEL_ON_2014_AREAS_SQL = f"""WITH {_RESTATED_CTE}
+PANEL_ON_2014_AREAS_SQL = f"""WITH {RESTATED_CTE}
 SELECT area, year, SUM(y) AS total_crimes, CAST(COUNT(*) AS BIGINT) AS n_subareas,
        CAST(COUNT(*) FILTER (WHERE area <> old) AS BIGINT) AS n_moved FROM restated GROUP BY area, year"""
 
-SUBAREA_SURGES_SQL = f"""WITH {_RESTATED_CTE},
+SUBAREA_SURGES_SQL = f"""WITH {RESTATED_CTE},
 train AS (SELECT * FROM restated WHERE year BETWEEN 2001 AND 2013),
 line AS (SELECT area, district, CAST(COUNT(*) AS BIGINT) AS n_train, avg(year) AS mx, avg(y) AS my,
                 CASE WHEN min(y) = max(y) THEN 0.0

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapanel.functions.text import normalize_key
-from areapanel.operators import hotspots
+from areapanel.operators import hotspots, spatial
 from areapanel.operators.mapdoc import map_document
 from areapanel.operators import panel as ops
-from areapanel.plans.common import AREA_TOTALS_SQL, PANEL_SQL, sql_key, state_panel, with_clean
+from areapanel.plans.common import AREA_TOTALS_SQL, PANEL_SQL, clean_table, sql_key, state_panel, with_clean
 from areapanel.session import fresh_dir
 from areapanel.sources.sinks import read_parquet, sink_parquet, sink_text
 from areapanel.sources.tables import read_table
@@ -111,3 +111,47 @@ def hotspot_map_document(spark: SparkSession, folder: str, out: str | None = Non
     lines = read_parquet(spark, f"{root}/lines", "line_no int, line string")
     sink_text(lines, f"{root}/page")
     return lines
+
+
+def hotspot_density_grid(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The heatmap behind the markers: write how heavily crime weighs on each grid point, and return it as written."""
+    root = out or fresh_dir(spark, "density_grid")
+    sink_parquet(spatial.density_grid(hotspot_table(spark, folder)), f"{root}/density")
+    grid = read_parquet(spark, f"{root}/density", "lat double, lon double, density double")
+    sink_parquet(spatial.with_heat(grid), f"{root}/heat")
+    return read_parquet(spark, f"{root}/heat", "lat double, lon double, density double, heat double")
+
+
+_DISTANCE = """2 * 6371 * asin(sqrt(least(1, power(sin(radians({b}.lat - {a}.lat) / 2), 2)
+  + cos(radians({a}.lat)) * cos(radians({b}.lat)) * power(sin(radians({b}.lon - {a}.lon) / 2), 2))))"""
+
+HOTSPOT_DENSITY_GRID_SQL = with_clean(
+    """SELECT lat, lon, density, CASE WHEN max(density) OVER () = 0 THEN 0.0 ELSE density / max(density) OVER () END AS heat
+FROM density""",
+    PANEL_SQL, AREA_TOTALS_SQL,
+    f"""source AS (SELECT g.lat, g.lon, SUM(t.total_crimes) AS w FROM area_total t
+                   JOIN area_gazetteer g ON {sql_key('t.state')} = g.name GROUP BY g.name, g.lat, g.lon)""",
+    "ticks AS (SELECT unnest(range(-400, 401)) * 0.5::DOUBLE AS v)",
+    f"""density AS (SELECT p.lat, p.lon, SUM(w * exp(-power({_DISTANCE.format(a='p', b='s')}, 2) / (2 * 150 * 150))) AS density
+      FROM (SELECT a.v AS lat, o.v AS lon FROM ticks a, ticks o,
+                   (SELECT min(lat) AS s, max(lat) AS n, min(lon) AS w, max(lon) AS e FROM source)
+            WHERE a.v BETWEEN s - 3 AND n + 3 AND o.v BETWEEN w - 3 AND e + 3) p, source s GROUP BY p.lat, p.lon)""")
+
+
+def neighbouring_area_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """For each year, whether areas with high totals lie next to each other or are scattered over the map."""
+    totals = ops.normalized_area_panel(clean_table(spark, folder)).select("area_key", "year", F.col("total_crimes").alias("x"))
+    placed = hotspots.gazetteer_join(totals, gazetteer(spark, folder)).withColumnRenamed("area_key", "name")
+    return spatial.neighbour_correlation(placed)
+
+
+NEIGHBOURING_AREA_CORRELATION_SQL = with_clean(
+    """SELECT y.year, n_areas, CASE WHEN hi > lo THEN products / (least(4, n_areas - 1) * squares) END AS moran_i,
+       CASE WHEN n_areas > 1 THEN -1.0 / (n_areas - 1) END AS expected
+FROM (SELECT year, CAST(COUNT(*) AS BIGINT) AS n_areas, SUM(z * z) AS squares, min(x) AS lo, max(x) AS hi FROM placed GROUP BY year) y
+LEFT JOIN (SELECT year, SUM(z * other) AS products FROM near WHERE place <= 4 GROUP BY year) p USING (year)""",
+    f"np AS (SELECT {sql_key('state')} AS name, year, SUM(total_ipc_crimes) AS x FROM clean WHERE year IS NOT NULL GROUP BY 1, 2)",
+    "placed AS (SELECT *, x - avg(x) OVER (PARTITION BY year) AS z FROM np JOIN area_gazetteer USING (name))",
+    f"""near AS (SELECT a.year, a.z, b.z AS other, ROW_NUMBER() OVER (PARTITION BY a.year, a.name
+                    ORDER BY {_DISTANCE.format(a='a', b='b')}, b.name) AS place
+             FROM placed a JOIN placed b ON a.year = b.year AND a.name <> b.name)""")

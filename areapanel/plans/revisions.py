@@ -49,12 +49,12 @@ def revision_impact(spark: SparkSession, folder: str) -> DataFrame:
     return ops.revision_impact(upserted_releases(spark, folder), read_table(spark, folder, "ipc_revisions"))
 
 
-def _k(col: str) -> str:
+def sql_name_key(col: str) -> str:
     return f"nullif(upper(regexp_replace({col}, '^\\s+|\\s+$', '', 'g')), '')"
 
 
 KEYED_CTE = f"""{CANONICAL_CTE},
-ranked AS (SELECT {_k('state')} AS state, {_k('district')} AS district, year, total_ipc_crimes, release,
+ranked AS (SELECT {sql_name_key('state')} AS state, {sql_name_key('district')} AS district, year, total_ipc_crimes, release,
                   CASE release WHEN '2001_2012' THEN 0 WHEN '2013' THEN 1 ELSE 2 END AS rk FROM canon
            WHERE total_ipc_crimes IS NOT NULL),
 keyed AS (SELECT state, district, year, total_ipc_crimes, release FROM (
@@ -66,7 +66,7 @@ MERGE_RELEASES_UPSERT_SQL = f"WITH {KEYED_CTE}\nSELECT state, district, year, to
 
 REVISED_CTE = f"""{KEYED_CTE},
 rev AS (SELECT DISTINCT ON (revision_id) * FROM ipc_revisions),
-usable AS (SELECT {_k('state')} AS state, {_k('district')} AS district, year, published_at, revision_id,
+usable AS (SELECT {sql_name_key('state')} AS state, {sql_name_key('district')} AS district, year, published_at, revision_id,
                   change_kind, total_ipc_crimes FROM rev
            WHERE NOT (change_kind = 'upsert' AND total_ipc_crimes IS NULL)),
 win AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY state, district, year
@@ -102,7 +102,7 @@ def subarea_revision_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SUBAREA_REVISION_HISTORY_SQL = f"""WITH rev AS (SELECT DISTINCT ON (revision_id) * FROM ipc_revisions),
-r AS (SELECT {_k('state')} AS state, {_k('district')} AS district, year, revision_id, published_at, change_kind,
+r AS (SELECT {sql_name_key('state')} AS state, {sql_name_key('district')} AS district, year, revision_id, published_at, change_kind,
              total_ipc_crimes, NOT (change_kind = 'upsert' AND total_ipc_crimes IS NULL) AS usable FROM rev)
 SELECT state, district, year, revision_id, published_at, change_kind, total_ipc_crimes,
        CAST(ROW_NUMBER() OVER (PARTITION BY state, district, year ORDER BY published_at, revision_id) AS INTEGER)
@@ -126,10 +126,10 @@ YEARLY_TOTAL_VINTAGES_SQL = f"""WITH {KEYED_CTE},
 rev AS (SELECT DISTINCT ON (revision_id) *, ingested_at AT TIME ZONE 'UTC' AS arrived FROM ipc_revisions),
 months AS (SELECT unnest(generate_series(date_trunc('month', min(arrived)), date_trunc('month', max(arrived)),
                                          INTERVAL 1 MONTH)) AS month FROM rev),
-win AS (SELECT m.month, {_k('state')} AS state, {_k('district')} AS district, year, change_kind, total_ipc_crimes
+win AS (SELECT m.month, {sql_name_key('state')} AS state, {sql_name_key('district')} AS district, year, change_kind, total_ipc_crimes
         FROM rev JOIN months m ON arrived < m.month + INTERVAL 1 MONTH
         WHERE NOT (change_kind = 'upsert' AND total_ipc_crimes IS NULL)
-        QUALIFY ROW_NUMBER() OVER (PARTITION BY m.month, {_k('state')}, {_k('district')}, year
+        QUALIFY ROW_NUMBER() OVER (PARTITION BY m.month, {sql_name_key('state')}, {sql_name_key('district')}, year
                                    ORDER BY published_at DESC, revision_id DESC) = 1),
 base AS (SELECT month, state, district, year, total_ipc_crimes FROM keyed, months),
 figures AS (SELECT month, year, 0 AS revised, total_ipc_crimes FROM base b

@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = (
     "district_ipc_2001_2012", "district_ipc_2013", "district_ipc_2014", "ipc_revisions",
-    "place_occurrence_2013", "place_occurrence_2014", "firearm_murders", "area_gazetteer",
+    "place_occurrence_2013", "place_occurrence_2014", "firearm_murders", "area_gazetteer", "release_calendar",
     "orders", "customer", "nation",
 )
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from areapanel.operators import boundaries as ops
+from areapanel.operators.offences import offence_cube
 from areapanel.operators.prepare import CSV_RELEASE_HEADERS, HeaderCollisionError, normalize_columns
 from areapanel.operators.revisions import monthly_vintages
 from areapanel.plans import boundaries, jobs, offences, revisions
@@ -17,6 +18,7 @@ from tests.oracle import assert_same_rows
 
 CASES = [
     (offences.offence_panel, offences.OFFENCE_PANEL_SQL),
+    (offences.offence_cube, offences.OFFENCE_CUBE_SQL),
     (boundaries.panel_on_2014_areas, boundaries.PANEL_ON_2014_AREAS_SQL),
     (boundaries.subarea_surges, boundaries.SUBAREA_SURGES_SQL),
     (revisions.yearly_total_vintages, revisions.YEARLY_TOTAL_VINTAGES_SQL),
@@ -50,6 +52,17 @@ def test_subareas_lie_nearest_their_own_cluster(spark, request, which):
     assert (nearest == label).mean() >= 0.95
 
 
+def test_cube_tells_subtotals_from_missing_keys(spark):
+    cells = [("A", 2001, "theft", 2.0), ("A", 2001, "theft", 1.0), (None, 2001, "theft", 4.0), ("A", None, "arson", 8.0)]
+    cube = offence_cube(spark.createDataFrame(cells, "area_key string, year int, offence string, cases double")).collect()
+    got = {(r.area_key, r.all_areas, r.year, r.all_years, r.offence): (r.cases, r.n_cells) for r in cube}
+    assert len(got) == len(cube) == 3 + (3 + 3 + 2) + (2 + 2 + 2) + 1
+    assert got[None, False, None, True, None] == (4.0, 1)
+    assert got[None, True, None, False, None] == (8.0, 1)
+    assert got["A", False, None, True, None] == (11.0, 3)
+    assert got[None, True, None, True, None] == (15.0, 4)
+
+
 def test_only_unambiguous_subareas_move(spark):
     keyed = spark.createDataFrame(
         [("OLD", "A", 2012, 5.0), ("OLD", "A", 2014, 6.0), ("OLD", "B", 2012, 7.0), ("ELSE", "B", 2012, 1.0),
