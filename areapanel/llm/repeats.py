@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from areapanel.llm import exchange
-from areapanel.llm.common import (BASE, byte_codes, chunks, grown_powers, prefix_hashes, span_hashes,
+from areapanel.llm.common import (BASE, byte_codes, chunks, grown_powers, mixed, prefix_hashes, span_hashes,
                                   word_spans)
 
 CHUNK = 1 << 20
@@ -113,7 +113,8 @@ class Block:
         first, of = starts[head], doc[starts[head]]
         whole = span_hashes(prefix, first, first + count + window - 1)
         place = (first - bounds[of]) if self.kind.within else np.zeros(len(first))
-        return [short[least[head]], whole, ids[of],
+        # Anchors are the smallest of many hashes; mixed again, they spread evenly over the key ranges.
+        return [mixed(short[least[head]]), whole, ids[of],
                 place.astype(np.int32), first + at, count]
 
     def path_questions(self) -> tuple[np.ndarray, list[np.ndarray]]:
