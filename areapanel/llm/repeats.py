@@ -17,6 +17,7 @@ Each round is one exchange between blocks of documents and ranges of hashes.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -253,7 +254,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, with_text: bool = F
     words that stay (joined by one space) and, with ``with_text``, those words
     as ``kept_text``.  Null and empty texts have no words; texts shorter than
     the window stay whole; documents with equal doc_id and text both stay;
-    other columns are ignored.
+    other columns are ignored.  With ``with_text`` there is also text_crc32
+    of the text as it was, which tells rows with one doc_id apart.
     """
     kind = Passages(window, max(1, window * 2 // 5), words=True, within=True)
 
@@ -264,10 +266,11 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, with_text: bool = F
                    "kept_sha256": [hashlib.sha256(x).hexdigest() for x in kept]}
         if with_text:
             columns["kept_text"] = pa.array([x.decode("utf-8", "replace") for x in kept], pa.string())
+            columns["text_crc32"] = pa.array([zlib.crc32(x.as_buffer()) for x in table.column("text")], pa.int64())
         return pa.table(columns)
 
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string"
-    return repeated_units(docs, kind, finish, schema + ", kept_text string" * with_text)
+    return repeated_units(docs, kind, finish, schema + ", kept_text string, text_crc32 long" * with_text)
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
