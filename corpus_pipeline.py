@@ -18,6 +18,9 @@ from areapanel.llm.neardup import near_duplicates
 from areapanel.llm.repeats import remove_repeated_words
 from areapanel.sources.tables import read_table
 
+# Shorter benchmark items, such as a name or a single word, also stand in texts that have nothing to do with them.
+SHORTEST_ITEM = 8
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which no language is recognised: null, without letters, or undecided."""
@@ -26,34 +29,41 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near copies, and one row of those that repeat an id."""
+    kept = near_duplicates(docs).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut 20-word passages that occur earlier; drop documents of which nothing is left.
 
-    A text that loses words is rejoined with single spaces; others stay as they are.
+    A text that loses words is rejoined with single spaces; others stay as they are, as do repeated rows.
     """
+    keys = ["doc_id", "text_crc32"]
     cut = remove_repeated_words(docs, with_text=True).where("n_removed > 0").select(
-        "doc_id", F.col("kept_text").alias("_kept"))
+        *keys, F.col("kept_text").alias("_kept")).dropDuplicates(keys)
     text = F.coalesce("_kept", "text")
-    both = docs.join(cut, "doc_id", "left").where("_kept is null or _kept <> ''")
+    marked = docs.withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")).cast("binary")))
+    both = marked.join(cut, keys, "left").where("_kept is null or _kept <> ''")
     size = F.when(F.col("_kept").isNotNull(), F.length("_kept").cast(docs.schema["n_chars"].dataType)).otherwise(
         F.col("n_chars"))
     return both.select(*[{"text": text, "n_chars": size}.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that repeat an item of the benchmark."""
-    leaks = benchmark_overlaps(docs, read_table(spark, folder, "benchmark"))
+    """Drop documents that repeat an item of the benchmark of at least ``SHORTEST_ITEM`` words."""
+    leaks = benchmark_overlaps(docs, read_table(spark, folder, "benchmark")).where(F.col("item_words") >= SHORTEST_ITEM)
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents of the mixture, with the number of copies of each."""
-    mixed = mix_sources(docs).where("copies > 0").select("doc_id", "size", "target", "taken", "copies")
-    return docs.select("doc_id", "text", "lang", "source").join(mixed, "doc_id")
+    """The documents of the mixture, with the number of copies of each.
+
+    Rows that repeat a doc_id become one row with the copies of all.
+    """
+    mixed = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(
+        F.max("size").alias("size"), F.max("target").alias("target"), F.sum("taken").alias("taken"), F.sum("copies").alias("copies"))
+    return docs.select("doc_id", "text", "lang", "source").dropDuplicates(["doc_id"]).join(mixed, "doc_id")
 
 
 STAGES = [
