@@ -248,6 +248,49 @@ def test_published_notices(spark):
         (i, notices[i // 3][1], 1) for i in range(len(texts))]
 
 
+BSD_OF_A_COMPANY = """Copyright (c) 2001, Example Inc.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+3. Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+"""
+LGPL = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.
+"""
+AGPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+"""
+
+
+def test_licence_expressions_holders_and_titles(spark):
+    wanted = {
+        BSD_OF_A_COMPANY: {"BSD-3-Clause"}, LGPL: {"LGPL-2.1-or-later"}, AGPL: {"AGPL-3.0-or-later"},
+        "// SPDX-License-Identifier: BSD-3-Clause\ncode": {"BSD-3-Clause"},
+        "/* SPDX-License-Identifier: GPL-2.0-only */\ncode; more": {"GPL-2.0-only"},
+        "# SPDX-License-Identifier: (Apache-2.0 OR MIT)": {"Apache-2.0", "MIT"},
+        "SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0 AND ISC\n\nText": {"GPL-2.0-or-later", "ISC"},
+        "It is here.\nLicensed under the terms of the MIT license.\nMore": {"MIT"},
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright": {"GPL-3.0"},
+        "A licence to speak of. Neither the name of the town nor the river was known.": set(),
+    }
+    rows = list(enumerate(wanted))
+    found = {i: set() for i, _ in rows}
+    for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found[r["doc_id"]].add(r["license"])
+    assert {text: found[i] for i, text in rows} == wanted
+
+
 def test_mixture(docs, texts):
     first, again = (sorted(map(tuple, mix_sources(docs).drop("source").collect())) for _ in range(2))
     assert first == again and len(first) == len(texts)
