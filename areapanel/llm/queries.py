@@ -15,8 +15,9 @@ from areapanel.llm.neardup import near_duplicates
 from areapanel.llm.pages import extract_main_text
 from areapanel.llm.perplexity import hold_out, score_texts
 from areapanel.llm.ranking import rank_documents
-from areapanel.llm.repeats import remove_repeated_bytes, remove_repeated_words
+from areapanel.llm.repeats import remove_repeated_bytes
 from areapanel.llm.search import top_k_products
+from areapanel.llm.wordgraph import remove_repeated_words
 from areapanel.sources.tables import read_table
 
 

@@ -18,8 +18,9 @@ from areapanel.llm.mixing import mix_sources
 from areapanel.llm.neardup import near_duplicates
 from areapanel.llm.pages import extract_main_text
 from areapanel.llm.perplexity import hold_out, score_texts
-from areapanel.llm.repeats import remove_repeated_bytes, remove_repeated_words
+from areapanel.llm.repeats import remove_repeated_bytes
 from areapanel.llm.search import top_k_products
+from areapanel.llm.wordgraph import remove_repeated_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, block int, task string"
 
@@ -70,6 +71,22 @@ def test_repeated_words(docs, texts):
     assert {r[0]: tuple(r)[1:] for r in remove_repeated_words(docs).collect()} == want
 
 
+def test_repeated_words_where_paths_branch_and_rows_repeat(spark):
+    # Made-up texts: a shared middle with different ends, the same row twice, and one passage twice in a text.
+    rng = random.Random(8)
+    words = [f"v{i}" for i in range(5000)]
+    middle, twice = words[:45], words[100:125]
+    rows = [(i, " ".join(rng.choices(words, k=9) + middle + rng.choices(words, k=9))) for i in range(6)]
+    rows += [(6, " ".join(twice + ["x"] + twice)), (7, " ".join(words[200:260])), (7, " ".join(words[200:260]))]
+    got = sorted((r["doc_id"], r["n_removed"]) for r in remove_repeated_words(
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect())
+    assert got == [(0, 0)] + [(i, 45) for i in range(1, 6)] + [(6, 25), (7, 0), (7, 0)]
+
+
+def test_repeated_words_of_no_documents(spark):
+    assert remove_repeated_words(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
 def test_repeated_bytes(docs, texts):
     seen, want = {}, {}
     for i, text in enumerate(texts):
