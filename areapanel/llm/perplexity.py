@@ -32,12 +32,14 @@ PAIR = np.uint64(0x9E3779B97F4A7C15)
 STEPS = 8
 NEVER = -100_000
 ROUNDS = 200
+# Bytes hashed at a time; the tables of powers are as long.
+CHUNK = 1 << 18
 
 
 def tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all words and ends, A-Z as a-z, and the documents' boundaries among them."""
     parts, lengths = [], []
-    for _, data, offsets in chunks(table.column("text"), 1 << 20):
+    for _, data, offsets in chunks(table.column("text"), CHUNK):
         starts, ends, bounds = word_spans(data, offsets)
         codes = span_hashes(prefix_hashes(data, fold_case=True), starts, ends)
         parts.append(np.insert(codes, bounds[1:], END))
@@ -73,10 +75,11 @@ class Counted:
         self.table = exchange.documents_of(table)
         codes, self.bounds = tokens(self.table)
         words, pairs = keys_of(codes)
-        keys, at = np.unique(np.concatenate([words, pairs]), return_inverse=True)
+        keys = np.unique(np.concatenate([words, pairs]))
         train, tune = exchange.reply(replies, table.column("flag")[0].as_py(), TOTALS)
-        counts = (train + tune if tuned else train)[at]
-        self.word, self.pair = counts[:len(codes)], counts[len(codes):]
+        if tuned:
+            train += tune
+        self.word, self.pair = (train[np.searchsorted(keys, wanted)] for wanted in (words, pairs))
         end = np.flatnonzero(codes == END)[0]
         self.before = np.concatenate([[self.word[end]], self.word[:-1]])
 

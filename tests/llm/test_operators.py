@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -349,3 +352,15 @@ def test_main_text_after_icons_and_custom_elements():
     page = ("<nav><svg class='a>b' width='9'/><a href='/'>Home</a></nav><title-bar>Bar</title-bar>"
             "<select-box></select-box><p>First <svg><path d='M0'/><text>drawn</text></svg>line.</p><svg/><p>Second line.</p>")
     assert [text for text, _, _ in pages.blocks_of(page)] == ["Home", "Bar", "First line.", "Second line."]
+
+
+def test_base_scores_equal_add_one_counts(docs, texts):
+    train = [i for i in range(len(texts)) if zlib.crc32(str(i).encode()) % 7 != 2]
+    tokens = [(text or "").lower().encode().split() + [None] for text in texts]
+    counts = Counter(word for i in train for word in tokens[i])
+    total = counts.total()
+    for row in score_texts(docs, hold_out()).collect():
+        seen = [counts[word] for word in tokens[row["doc_id"]]]
+        want = sum(math.log10((c + 1) / (total + len(counts) + 1)) for c in seen)
+        assert (row["train_tokens"], row["n_known"]) == (total, sum(c > 0 for c in seen))
+        assert row["base_score"] == pytest.approx(want)
