@@ -1,4 +1,4 @@
-"""Find and remove passages that occur earlier in the corpus.
+"""Find and remove strings of bytes that occur earlier in the corpus.
 
 A passage is a window of a fixed number of units (words or bytes).  In the
 graph whose edges are these windows, most repeated text forms long paths
@@ -12,12 +12,12 @@ form a path.  Two equal windows have equal anchors, so:
 
 Sources are (document, position) pairs, and the smallest one keeps the text.
 Each round is one exchange between blocks of documents and ranges of hashes.
+The word graph finds the paths of its blocks with the same ``Block``.
 """
 
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -235,44 +235,6 @@ def repeated_units(docs: DataFrame, kind: Passages, finish: Callable[[pa.Table,
     return by_block.cogroup(paths.unionByName(windows).groupBy("block")).applyInArrow(remove, schema)
 
 
-def kept_words(table: pa.Table, bounds: np.ndarray, gone: np.ndarray) -> list[bytes]:
-    """Each document's words that stay, joined by one space."""
-    texts = table.column("text").to_pylist()
-    out = []
-    for i, text in enumerate(texts):
-        drop = gone[bounds[i]:bounds[i + 1]]
-        words = text.split()
-        out.append(b" ".join(words if not drop.any() else [words[j] for j in np.flatnonzero(~drop)]))
-    return out
-
-
-def remove_repeated_words(docs: DataFrame, window: int = 20, with_text: bool = False) -> DataFrame:
-    """Remove the words of every ``window``-word passage that occurs earlier in the corpus.
-
-    Earlier means in a document with a smaller doc_id, or before it in the
-    same document.  Returns doc_id, n_words, n_removed, kept_sha256 of the
-    words that stay (joined by one space) and, with ``with_text``, those words
-    as ``kept_text``.  Null and empty texts have no words; texts shorter than
-    the window stay whole; documents with equal doc_id and text both stay;
-    other columns are ignored.  With ``with_text`` there is also text_crc32
-    of the text as it was, which tells rows with one doc_id apart.
-    """
-    kind = Passages(window, max(1, window * 2 // 5), words=True, within=True)
-
-    def finish(table: pa.Table, bounds: np.ndarray, gone: np.ndarray) -> pa.Table:
-        kept = kept_words(table, bounds, gone)
-        total = np.concatenate([[0], np.cumsum(gone)])
-        columns = {"doc_id": table.column("doc_id"), "n_words": np.diff(bounds), "n_removed": np.diff(total[bounds]),
-                   "kept_sha256": [hashlib.sha256(x).hexdigest() for x in kept]}
-        if with_text:
-            columns["kept_text"] = pa.array([x.decode("utf-8", "replace") for x in kept], pa.string())
-            columns["text_crc32"] = pa.array([zlib.crc32(x.as_buffer()) for x in table.column("text")], pa.int64())
-        return pa.table(columns)
-
-    schema = "doc_id long, n_words long, n_removed long, kept_sha256 string"
-    return repeated_units(docs, kind, finish, schema + ", kept_text string, text_crc32 long" * with_text)
-
-
 def remove_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
     """Remove the bytes of every ``window``-byte string that also starts in a document with a smaller doc_id.
 
