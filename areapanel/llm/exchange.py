@@ -95,13 +95,13 @@ def unpack(packed: bytes, kinds: Sequence[type]) -> Arrays:
 
 
 def messages(block: int, round_: int, keys: np.ndarray, arrays: Arrays, ranges: int) -> pa.Table:
-    """One message for each key range; ``keys`` are sorted."""
-    cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
-    found = [i for i in range(ranges) if cuts[i + 1] > cuts[i]]
-    return pa.table([pa.array([block] * len(found), pa.int32()), pa.array(found, pa.int32()),
-                     pa.array([round_] * len(found), pa.int32()),
-                     pa.array([pack([a[cuts[i]:cuts[i + 1]] for a in (keys, *arrays)]) for i in found], pa.binary())],
-                    names=["block", "range", "round", "packed"])
+    """One message for each key range that ``keys`` (sorted) fall into, so never more messages than keys."""
+    of = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+    first = np.flatnonzero(np.diff(of, prepend=-1))
+    cuts, n = np.append(first, len(keys)), len(first)
+    return pa.table([pa.array([block] * n, pa.int32()), pa.array(of[first], pa.int32()), pa.array([round_] * n, pa.int32()),
+                     pa.array([pack([x[a:b] for x in (keys, *arrays)]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)],
+                              pa.binary())], names=["block", "range", "round", "packed"])
 
 
 def answered(questions: DataFrame, kinds: Sequence[type], answer: Callable[[Arrays], Arrays],
