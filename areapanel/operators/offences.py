@@ -6,7 +6,7 @@ from functools import reduce
 from operator import add
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areapanel.functions.text import as_double_measure
@@ -31,16 +31,36 @@ def offence_counts(releases: dict[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for release, df in releases.items():
-        named = normalize_columns(df, RELEASE_HEADERS | OFFENCE_HEADERS)
-        types = {f.name: f.dataType for f in named.schema.fields}
-        cells = F.array(*[F.struct(F.lit(o).alias("offence"), as_double_measure(o, types[o]).alias("cases"))
-                          for o in OFFENCES if o in types])
+        named, counts = named_counts(df)
+        cells = F.array(*[F.struct(F.lit(o).alias("offence"), n.alias("cases")) for o, n in counts.items()])
         area, district, year = key_columns()
         parts.append(named.select(F.lit(release).alias("release"), area.alias("area_key"),
                                   district.alias("district_key"), year, F.inline(cells)))
     return union_by_name(*parts).where("cases is not null")
 
 
+def named_counts(release: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """A release under canonical names, and the count of each offence it has, null unless numeric."""
+    named = normalize_columns(release, RELEASE_HEADERS | OFFENCE_HEADERS)
+    types = {f.name: f.dataType for f in named.schema.fields}
+    return named, {o: as_double_measure(o, types[o]) for o in OFFENCES if o in types}
+
+
+def subarea_offences(releases: dict[str, DataFrame]) -> DataFrame:
+    """Cases of each subarea over all years, in one column per offence: 0 where nothing numeric is reported.
+
+    The releases hold one column per offence already, so each row is added up as it is.
+    """
+    parts = []
+    for df in releases.values():
+        named, counts = named_counts(df)
+        area, district, _ = key_columns()
+        parts.append(named.select(area.alias("area_key"), district.alias("district_key"), *[
+            counts.get(o, F.lit(None).cast("double")).alias(o) for o in OFFENCES]))
+    rows = union_by_name(*parts).where("area_key is not null and district_key is not null")
+    return rows.groupBy("area_key", "district_key").agg(*[F.coalesce(F.sum(o), F.lit(0.0)).alias(o) for o in OFFENCES])
+
+
 def offence_panel(counts: DataFrame) -> DataFrame:
     """Cases per area, year and offence, with their share of the area's cases of that year."""
     sums = counts.groupBy("area_key", "year", "offence").agg(
@@ -64,11 +84,8 @@ def offence_cube(counts: DataFrame) -> DataFrame:
         F.sum("_cases").alias("cases"), F.sum("_cells").alias("n_cells"))
 
 
-def offence_mixes(counts: DataFrame) -> DataFrame:
+def offence_mixes(sums: DataFrame) -> DataFrame:
     """Per subarea: total_cases and, in one column per offence, its share of them; subareas without cases are left out."""
-    named = counts.where("area_key is not null and district_key is not null")
-    sums = named.groupBy("area_key", "district_key").agg(
-        *[F.coalesce(F.sum(F.when(F.col("offence") == o, F.col("cases"))), F.lit(0.0)).alias(o) for o in OFFENCES])
     total = reduce(add, [F.col(o) for o in OFFENCES])
     return sums.withColumn("total_cases", total).where("total_cases <> 0").select(
         "area_key", "district_key", "total_cases", *[(F.col(o) / F.col("total_cases")).alias(o) for o in OFFENCES])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -12,14 +13,16 @@ from areapanel.functions.text import as_double_measure, normalize_key
 from areapanel.operators.prepare import KEPT_COLUMNS, MEASURE, normalize_columns, union_by_name
 
 
-def overlapping_keys(canonical: DataFrame) -> DataFrame:
+def overlapping_keys(canonical: DataFrame, releases: Sequence[str]) -> DataFrame:
     """Subarea-years reported more than once, within or across releases, with their spread.
 
     The key is (state, district) normalised, plus year; rows with a null key
     part or no numeric measure are left out.  ``exact_repeats`` counts rows
     that repeat an earlier (release, raw state, raw district, year, value).
     Distinct rows are counted by a first aggregation, which combines repeats
-    on the map side, so the per-key step sees each distinct row once.
+    on the map side, so the per-key step sees each distinct row once.  Almost
+    every key is unique, so the ``releases`` that hold it are counted by one
+    maximum each instead of a set per key.
     """
     rows = canonical.where(F.col("total_ipc_crimes").isNotNull()).select(
         "release", "state", "district", "year", "total_ipc_crimes",
@@ -29,7 +32,7 @@ def overlapping_keys(canonical: DataFrame) -> DataFrame:
                                  "total_ipc_crimes").agg(F.count(F.lit(1)).alias("_n"))
     grouped = distinct_rows.groupBy("k_state", "k_district", "year").agg(
         F.sum("_n").alias("n_rows"),
-        F.size(F.collect_set("release")).cast("long").alias("n_releases"),  # a few releases at most
+        reduce(add, [F.max((F.col("release") == r).cast("long")) for r in releases]).alias("n_releases"),
         F.min("total_ipc_crimes").alias("min_total"),
         F.max("total_ipc_crimes").alias("max_total"),
         F.count(F.lit(1)).alias("_distinct"))

@@ -179,10 +179,11 @@ def monthly_vintages(keyed: DataFrame, revisions: DataFrame) -> DataFrame:
     """Yearly totals as they stood at the end of each month in which revisions were arriving (UTC).
 
     Returns (month, year, total_crimes, n_subareas, n_revised) for every month
-    from the first arrival to the last; an empty feed gives no rows.  Each key
-    contributes only the months in which its figure changed, as differences
-    that are summed per month and year and then added up over the months, so
-    the keyed table is not repeated for each month.
+    from the first arrival to the last; an empty feed gives no rows.  The keyed
+    table is summed per year as it stands; a revised key then adds only the
+    difference it makes in each month in which revisions of it arrived, and
+    the differences are added up over the months.  So windows run over the
+    revised keys alone, and the keyed table is not repeated for each month.
     """
     feed = first_deliveries(revisions.select("revision_id", "published_at", "ingested_at", *KEY, "change_kind",
                                              "total_ipc_crimes"))
@@ -192,20 +193,24 @@ def monthly_vintages(keyed: DataFrame, revisions: DataFrame) -> DataFrame:
     latest = F.max(F.struct("published_at", "revision_id", "change_kind", "total_ipc_crimes")).alias("latest")
     changes = usable.select(*key_columns(), arrived.alias("month"), "published_at", "revision_id", "change_kind",
                             "total_ipc_crimes").groupBy(*KEY, "month").agg(latest)
-    rows = keyed.select(*KEY, F.col("total_ipc_crimes").alias("base")).unionByName(changes, allowMissingColumns=True)
-
-    in_time = Window.partitionBy(*KEY).orderBy(F.col("month").asc_nulls_first())
-    so_far = rows.select(*KEY, "month", F.max("latest").over(in_time).alias("w"), F.max("base").over(in_time).alias("base"))
-    figure = F.when(F.col("w").isNull(), F.col("base")).when(F.col("w.change_kind") != "delete",
-                                                             F.col("w.total_ipc_crimes"))
+    changes = materialize(changes)
+    base = keyed.select(*KEY, F.col("total_ipc_crimes").alias("base"))
+    # The revised keys are few, so they are hashed; the keyed table isn't sorted for the join.
+    revised = base.join(changes.select(*KEY).distinct().hint("shuffle_hash"), list(KEY), "left_semi")
+
+    in_time = Window.partitionBy(*KEY).orderBy("month")
+    so_far = changes.join(revised, list(KEY), "left").select(*KEY, "month", "base", F.max("latest").over(in_time).alias("w"))
+    figure = F.when(F.col("w.change_kind") != "delete", F.col("w.total_ipc_crimes"))
     state = so_far.select(
-        *KEY, "month", F.coalesce(figure, F.lit(0.0)).alias("total_crimes"),
-        figure.isNotNull().cast("long").alias("n_subareas"),
-        (figure.isNotNull() & F.col("w").isNotNull()).cast("long").alias("n_revised"))
-    sums = ["total_crimes", "n_subareas", "n_revised"]
-    steps = state.select("year", F.coalesce("month", first).alias("month"), *[
-        (F.col(c) - F.coalesce(F.lag(c).over(in_time), F.lit(0))).alias(c) for c in sums])
-    steps = materialize(steps.groupBy("year", "month").agg(*[F.sum(c).alias(c) for c in sums]))
+        *KEY, "month", "base", F.coalesce(figure, F.lit(0.0)).alias("total_crimes"),
+        figure.isNotNull().cast("long").alias("n_subareas"), figure.isNotNull().cast("long").alias("n_revised"))
+    before = {"total_crimes": F.coalesce("base", F.lit(0.0)), "n_subareas": F.col("base").isNotNull().cast("long"),
+              "n_revised": F.lit(0).cast("long")}
+    sums = list(before)
+    steps = state.select("year", "month", *[
+        (F.col(c) - F.coalesce(F.lag(c).over(in_time), before[c])).alias(c) for c in sums])
+    start = base.groupBy("year").agg(*[F.sum(value).alias(c) for c, value in before.items()]).withColumn("month", first)
+    steps = materialize(steps.unionByName(start).groupBy("year", "month").agg(*[F.sum(c).alias(c) for c in sums]))
     months = steps.select("year").distinct().select("year", F.explode(F.sequence(
         first, last, F.expr("interval 1 month"))).alias("month"))
     by_month = Window.partitionBy("year").orderBy("month")

@@ -13,6 +13,7 @@ written table.  Every output is replaced as a whole on each run.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,12 @@ from areapanel.operators.report import summary_lines
 from areapanel.operators import hotspots
 from areapanel.plans.models import CLUSTERED_SCHEMA, FORECAST_SCHEMA, clustered_areas, forecast_table
 from areapanel.plans.common import with_clean
-from areapanel.session import fresh_dir, materialize
+from areapanel.session import fresh_dir
 from areapanel.sources.sinks import EXACT_TEXT, read_parquet, sink_csv, sink_parquet, sink_parquet_by, sink_text
-from areapanel.sources.tables import RELEASE_TABLES, read_csv_releases, read_releases, read_table, scan_csv_text
+from areapanel.sources.tables import read_csv_releases, read_releases, read_table, scan_csv_text
 
 PANEL_SCHEMA = "state string, year int, total_crimes double"
+RELEASE_YEARS_SCHEMA = "state string, district string, total_ipc_crimes double, release string, year int"
 MARKER_SCHEMA = ("state string, area_key string, lat double, lon double, total double, intensity double, "
                  "radius double, color string, popup string")
 REPORT_SCHEMA = "line_no int, section string, line string"
@@ -169,27 +171,36 @@ def clean_by_year(spark: SparkSession, folder: str, out: str | None = None) -> D
     return read_clean_by_year(spark, out)
 
 
-def refresh_panel_years(stored_panel: str, all_clean: DataFrame, new_clean: DataFrame) -> None:
-    """Recompute the stored panel for the years ``new_clean`` touches; other year folders stay.
+def store_release_years(clean: DataFrame, path: str) -> None:
+    """Write clean rows (with their ``release``) by release and year, replacing only the folders they fill."""
+    sink_parquet_by(clean, path, "release", "year", cluster_by=("state", "district"))
 
-    The touched years are found by a semi-join (null-safe, so a null year is a
-    year too), so no list of years passes through the driver.
+
+def refresh_panel_years(stored_panel: str, stored_clean: str, new_clean: DataFrame) -> None:
+    """Store a new release and recompute the stored panel for the years it touches; other year folders stay.
+
+    Of the stored clean rows only the folders of those years are read.  The
+    list of years is as short as the calendar; a null year is a year too.
+    Running it again with the same release gives the same tables.
     """
-    touched = materialize(new_clean.select(F.col("year").alias("_touched_year")).distinct())
-    affected = all_clean.join(touched, F.col("year").eqNullSafe(F.col("_touched_year")), "left_semi")
+    store_release_years(new_clean, stored_clean)
+    years = [row["year"] for row in new_clean.select("year").distinct().collect()]
+    touched = F.col("year").isin([y for y in years if y is not None])
+    if None in years:
+        touched = touched | F.col("year").isNull()
+    affected = read_parquet(new_clean.sparkSession, stored_clean, RELEASE_YEARS_SCHEMA).where(touched)
     sink_parquet_by(area_year_totals(affected), stored_panel, "year", cluster_by=("state",))
 
 
 def incremental_panel_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store the panel of the older releases by year, then refresh only the years the 2014 release touches."""
-    out = out or fresh_dir(spark, "panel_by_year")
-    releases = read_releases(spark, folder)
-    names = list(RELEASE_TABLES)
-    older = clean_rows([releases[n] for n in names[:-1]])
-    sink_parquet_by(area_year_totals(older), out, "year")
-    newest = clean_rows([releases[names[-1]]])
-    refresh_panel_years(out, clean_rows([releases[n] for n in names]), newest)
-    return read_parquet(spark, out, PANEL_SCHEMA).select("state", "year", "total_crimes")
+    root = out or fresh_dir(spark, "panel_refresh")
+    panel, stored_clean = f"{root}/panel", f"{root}/clean"
+    *older, newest = [clean_rows([df]).withColumn("release", F.lit(name)) for name, df in read_releases(spark, folder).items()]
+    store_release_years(reduce(DataFrame.unionByName, older), stored_clean)
+    sink_parquet_by(area_year_totals(read_parquet(spark, stored_clean, RELEASE_YEARS_SCHEMA)), panel, "year")
+    refresh_panel_years(panel, stored_clean, newest)
+    return read_parquet(spark, panel, PANEL_SCHEMA).select("state", "year", "total_crimes")
 
 
 def stage_tables(spark: SparkSession, outputs: StageOutputs) -> dict[str, DataFrame]:

@@ -52,7 +52,7 @@ def cross_source_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_subareas_by_offence_mix(spark: SparkSession, folder: str, profiles: str | None = None) -> DataFrame:
     """Five clusters of subareas with a similar offence mix, whatever their size; writes the cluster profiles too."""
-    clustered = ops.cluster_mixes(ops.offence_mixes(ops.offence_counts(read_releases(spark, folder))))
+    clustered = ops.cluster_mixes(ops.offence_mixes(ops.subarea_offences(read_releases(spark, folder))))
     sink_parquet(ops.mix_profiles(clustered), profiles or fresh_dir(spark, "offence_mix_profiles"))
     return clustered.select("area_key", "district_key", "total_cases", "cluster")
 

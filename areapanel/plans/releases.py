@@ -41,7 +41,7 @@ def release_validation_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def overlapping_release_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Subarea-years reported more than once across or within releases, with their spread."""
-    return quality.overlapping_keys(releases_canonical_union(spark, folder))
+    return quality.overlapping_keys(releases_canonical_union(spark, folder), list(RELEASE_TABLES))
 
 
 def subarea_year_gaps(spark: SparkSession, folder: str) -> DataFrame:

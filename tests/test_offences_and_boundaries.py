@@ -35,12 +35,12 @@ def test_query_matches_sql(spark, request, which, query, sql):
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_subareas_lie_nearest_their_own_cluster(spark, request, which):
     folder = request.getfixturevalue(which)
-    from areapanel.operators.offences import OFFENCES, offence_counts, offence_mixes
+    from areapanel.operators.offences import OFFENCES, offence_mixes, subarea_offences
     from areapanel.sources.tables import read_releases
 
     keys = ["area_key", "district_key"]
     found = offences.cluster_subareas_by_offence_mix(spark, folder).toPandas()
-    both = offence_mixes(offence_counts(read_releases(spark, folder))).toPandas().merge(found, on=keys)
+    both = offence_mixes(subarea_offences(read_releases(spark, folder))).toPandas().merge(found, on=keys)
     assert len(both) == len(found) > 0
     shares = both[list(OFFENCES)].to_numpy()
     assert np.allclose(shares.sum(axis=1), 1)

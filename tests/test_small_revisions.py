@@ -45,7 +45,7 @@ def test_overlapping_keys(spark):
             ("2013", "B", "Y", 2013, 1.0), ("2013", None, "Y", 2013, 1.0), ("2013", None, "Y", 2013, 1.0)]
     canonical = spark.createDataFrame(
         rows, "release string, state string, district string, year int, total_ipc_crimes double")
-    got = quality.overlapping_keys(canonical).collect()
+    got = quality.overlapping_keys(canonical, ["2001_2012", "2013"]).collect()
     assert [tuple(r) for r in got] == [("A", "X", 2012, 3, 2, 5.0, 7.0, 1)]
 
 
