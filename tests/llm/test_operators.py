@@ -364,3 +364,17 @@ def test_base_scores_equal_add_one_counts(docs, texts):
         want = sum(math.log10((c + 1) / (total + len(counts) + 1)) for c in seen)
         assert (row["train_tokens"], row["n_known"]) == (total, sum(c > 0 for c in seen))
         assert row["base_score"] == pytest.approx(want)
+
+
+def test_a_block_sends_no_more_messages_than_it_has_keys():
+    from areapanel.llm import exchange
+    from areapanel.llm.common import mixed
+
+    keys = np.sort(mixed(np.arange(1, 6, dtype=np.uint64)))
+    for ranges in (1, 3, 10**9):
+        sent = exchange.messages(7, 1, keys, [np.arange(5)], ranges)
+        assert len(sent) <= min(5, ranges)
+        parts = [exchange.unpack(x.as_buffer(), (np.uint64, np.int64)) for x in sent.column("packed")]
+        assert np.concatenate([p[0] for p in parts]).tolist() == keys.tolist()
+        assert np.concatenate([p[1] for p in parts]).tolist() == list(range(5))
+    assert exchange.messages(7, 1, keys[:0], [np.arange(0)], 3).num_rows == 0
