@@ -120,3 +120,18 @@ def test_command_line_all_stages(spark, small_dir):
     outputs = jobs.StageOutputs(root)
     assert_same_rows(jobs.stage_tables(spark, outputs)["report"], small_dir, PRESENT_SUMMARY_REPORT_SQL)
     assert len(glob.glob(f"{outputs.report_text}/part-*")) == 1
+
+
+def test_refresh_recomputes_only_touched_years_and_can_be_repeated(spark):
+    root = _root()
+    clean = "state string, district string, year int, total_ipc_crimes double, release string"
+    old = [("A", "x", 2012, 1.0, "old"), ("A", "x", 2013, 2.0, "old"), ("A", "y", None, 4.0, "old")]
+    jobs.store_release_years(spark.createDataFrame(old, clean), f"{root}/clean")
+    # A figure that the rows don't give shows that its year isn't computed again.
+    stored = [("A", 2012, 99.0), ("A", 2013, 2.0), ("A", None, 4.0)]
+    jobs.sink_parquet_by(spark.createDataFrame(stored, jobs.PANEL_SCHEMA), f"{root}/panel", "year")
+    new = spark.createDataFrame([("A", "z", 2013, 5.0, "new"), ("B", "z", None, 1.0, "new")], clean)
+    for _ in range(2):
+        jobs.refresh_panel_years(f"{root}/panel", f"{root}/clean", new)
+        panel = jobs.read_parquet(spark, f"{root}/panel", jobs.PANEL_SCHEMA).select("state", "year", "total_crimes")
+        assert {tuple(r) for r in panel.collect()} == {("A", 2012, 99.0), ("A", 2013, 7.0), ("A", None, 4.0), ("B", None, 1.0)}
