@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 COMMIT_AT_JOB_END = {"mapreduce.fileoutputcommitter.algorithm.version": "1"}
 # CSV in which quotes are doubled and nothing else is escaped, so that any text survives a round trip.
 EXACT_TEXT = {"escape": '"', "quoteAll": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Spark reads a CSV file whose texts hold line breaks in one task, so no file grows with the table.
+ROWS_PER_CSV_FILE = 200_000
 
 
 # Outputs that this process swapped in, with their folder's time stamp: only these may be deleted when replaced.
@@ -87,11 +89,13 @@ def _files(spark: SparkSession, path: str):
 def sink_csv(df: DataFrame, path: str, **options: str) -> None:
     """Replace ``path`` with ``df`` as CSV part files, each with a header line, once all of ``df`` is written.
 
+    A file holds at most ``ROWS_PER_CSV_FILE`` rows, so that many tasks can share the reading.
     Spark's CSV writer strips outer white space from text fields by default;
     with the options ``EXACT_TEXT`` every text is written as it is.
     """
     new = new_folder(path)
-    df.write.options(**COMMIT_AT_JOB_END, **options).option("header", "true").csv(new)
+    rows = {"maxRecordsPerFile": ROWS_PER_CSV_FILE}
+    df.write.options(**COMMIT_AT_JOB_END | rows | options).option("header", "true").csv(new)
     swap_in(df.sparkSession, new, path)
 
 

@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from areapanel.sources import sinks
-from areapanel.sources.sinks import read_if_written, read_parquet, sink_parquet, sink_text
+from areapanel.sources.sinks import EXACT_TEXT, read_if_written, read_parquet, sink_csv, sink_parquet, sink_text
+from areapanel.sources.tables import scan_csv_text
 
 
 @pytest.fixture
@@ -82,3 +83,10 @@ def test_text_stays_until_the_new_one_is_complete(spark, root):
     assert [r.value for r in spark.read.text(path).collect()] == ["a", "b"]
     sink_text(lines.where("line_no = 2"), path)
     assert [r.value for r in spark.read.text(path).collect()] == ["b"]
+
+
+def test_csv_files_do_not_grow_with_the_table(spark, root):
+    rows = 2 * sinks.ROWS_PER_CSV_FILE + 1
+    sink_csv(numbers(spark, rows), f"{root}/table", **EXACT_TEXT)
+    assert len([f for f in os.listdir(f"{root}/table") if f.startswith("part-")]) == 3
+    assert scan_csv_text(spark, f"{root}/table", "id long").distinct().count() == rows
