@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from areapanel.operators.models import forecast, ridge_lines
 from areapanel.session import materialize
 
+# A task sorts and adds up the rows of its subareas in memory, so their number is bounded.
+ROWS_PER_TASK = 250_000
+
 
 def base_forecasts(rows: DataFrame, by: list[str], first: int, last: int) -> DataFrame:
     """(*by, year, base, v): the ridge line of each unit's yearly figures, and their mean, at least 1."""
@@ -17,6 +20,11 @@ def base_forecasts(rows: DataFrame, by: list[str], first: int, last: int) -> Dat
         *by, "year", F.col("prediction").alias("base"), "v")
 
 
+def dealt_by_subarea(rows: DataFrame) -> DataFrame:
+    """The rows of each subarea in one partition, in as many partitions as their number calls for."""
+    return rows.repartition(rows.count() // ROWS_PER_TASK + 1, "area", "district")
+
+
 def combined(sums: str, spread: str) -> tuple[F.Column, F.Column]:
     """Middle and spread of a unit's own ``base`` and the sum of its parts, the less certain one counting less."""
     weight = 1 / F.col(spread) + 1 / F.col("v")
@@ -36,7 +44,7 @@ def reconciled_forecasts(rows: DataFrame, subareas: DataFrame, first: int, last:
     missing is dealt out in proportion to the spreads.  So it takes one
     aggregation and one join per level, and no matrix over all units.
     """
-    own = rows.join(subareas, ["area", "district"], "left_semi")
+    own = dealt_by_subarea(rows).join(subareas, ["area", "district"], "left_semi")
     parts = materialize(base_forecasts(own, ["area", "district"], first, last))
     sums = parts.groupBy("area", "year").agg(F.sum("base").alias("sum"), F.sum("v").alias("spread"))
     middle, spread = combined("sum", "spread")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from areapanel.operators.breakpoints import best_cuts, subarea_breakpoints
+from areapanel.operators import reconcile
 from areapanel.operators.reconcile import reconciled_forecasts
 from areapanel.operators.renames import subarea_renames
 from areapanel.plans import boundaries, subareas
@@ -145,3 +146,11 @@ def test_written_forecasts_add_up(spark, request, which):
     areas = by_level["area"].set_index(["area", "year"]).forecast.sort_index()
     assert np.allclose(by_level["subarea"].groupby(["area", "year"]).forecast.sum().sort_index(), areas)
     assert np.allclose(areas.groupby("year").sum(), nation.sort_index())
+
+
+def test_forecasts_deal_out_rows_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(reconcile, "ROWS_PER_TASK", 10)
+    rows = spark.range(300).selectExpr("'A' area", "concat('D', id % 100) district", "int(2001 + id % 3) year", "1D total_ipc_crimes")
+    dealt = reconcile.dealt_by_subarea(rows).selectExpr("district", "spark_partition_id() part").distinct().collect()
+    assert len(dealt) == 100
+    assert len({row["part"] for row in dealt}) > 20
