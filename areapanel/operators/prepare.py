@@ -201,35 +201,36 @@ def header_mapping(releases: dict[str, DataFrame], mapping: dict[str, str] = REL
     return rows
 
 
+def _row_hashes(df: DataFrame) -> list[Column]:
+    """Two independent 64-bit hashes of all values of a row; both agree for unequal rows about once in 10^38 pairs.
+
+    Spark's hash passes over nulls, so where they stand is hashed as well.
+    """
+    values = [F.col(c) for c in df.columns]
+    return [F.xxhash64(F.lit(seed), *[v.isNull() for v in values], *values).alias(f"_hash{seed}") for seed in (1, 2)]
+
+
 def validation_summary(releases: dict[str, DataFrame], mapping: dict[str, str] = RELEASE_HEADERS) -> DataFrame:
     """Per release: rows read, kept, rejected by reason, null keys and exact repeats.
 
-    Each release is grouped once by all of its columns, which gives the
-    distinct rows with their multiplicity; every count is then a weighted sum
-    over those groups, so one shuffle per release yields the whole summary.
+    Almost every row is unique, so a task that looks for repeats holds nearly
+    all rows it reads: it keeps 128 bits of hashes for each instead of all columns.
+    The other counts need one running sum each.
     """
-    parts = []
+    counts, distinct = [], []
     for release, df in releases.items():
-        grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        named = normalize_columns(grouped, mapping)
-        typed = named.select(*_typed_columns(named, raw=True), _raw_measure_text(named).alias("_raw"), "_n")
-        n = F.col("_n")
-        stripped = strip_outer(F.col("_raw"))
-        missing = F.col("_raw").isNull() | (stripped == "")
-
-        def weighted(cond: Column) -> Column:
-            return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("long")
-
-        parts.append(
-            typed.agg(
-                F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("rows_read"),
-                weighted(F.col(MEASURE).isNotNull()).alias("rows_kept"),
-                weighted(missing).alias("rows_missing"),
-                weighted(~missing & F.col(MEASURE).isNull()).alias("rows_not_numeric"),
-                weighted(F.col("state").isNull()).alias("null_state"),
-                weighted(F.col("district").isNull()).alias("null_district"),
-                weighted(F.col("year").isNull()).alias("null_year"),
-                (F.coalesce(F.sum(n), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
-            ).select(F.lit(release).alias("release"), "*")
-        )
-    return union_by_name(*parts)
+        named = normalize_columns(df, mapping)
+        typed = named.select(*_typed_columns(named, raw=True), _raw_measure_text(named).alias("_raw"))
+        missing = F.col("_raw").isNull() | (strip_outer(F.col("_raw")) == "")
+        counts.append(typed.agg(
+            F.count(F.lit(1)).alias("rows_read"),
+            F.count(MEASURE).alias("rows_kept"),
+            F.count_if(missing).alias("rows_missing"),
+            F.count_if(~missing & F.col(MEASURE).isNull()).alias("rows_not_numeric"),
+            *[F.count_if(F.col(key).isNull()).alias(f"null_{key}") for key in ("state", "district", "year")],
+        ).select(F.lit(release).alias("release"), "*"))
+        distinct.append(df.select(*_row_hashes(df)).distinct().agg(
+            F.count(F.lit(1)).alias("_distinct")).select(F.lit(release).alias("release"), "*"))
+    names = counts[0].columns[1:]
+    return union_by_name(*counts, *distinct).groupBy("release").agg(
+        *[F.max(c).alias(c) for c in names], (F.max("rows_read") - F.max("_distinct")).alias("repeated_rows"))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
+from areapanel.operators.prepare import validation_summary
 from areapanel.plans import releases as q
 from areapanel.plans.panel import clean_row_count
 from areapanel.plans.common import with_clean
@@ -66,3 +70,17 @@ def test_approx_quantiles_rank_within_one_percent(spark, mid_dir):
         slack = 0.01 * r.n + 1
         assert r.lt50 - slack <= 0.5 * r.n <= r.le50 + slack
         assert r.lt90 - slack <= 0.9 * r.n <= r.le90 + slack
+
+
+def test_repeats_are_counted_without_holding_whole_rows(spark):
+    # Made-up rows that differ only in where a value stands; one of them is repeated.
+    rows = [("A", None, 2013, 5, None), ("A", None, 2013, None, 5), (None, "A", 2013, 5, None), ("A", None, 2013, 5, None)]
+    df = spark.createDataFrame(rows, "state_ut string, district string, year int, murder int, total_ipc_crimes int")
+    summary = validation_summary({"2013": df})
+    assert summary.first().asDict() == {
+        "release": "2013", "rows_read": 4, "rows_kept": 1, "rows_missing": 3, "rows_not_numeric": 0,
+        "null_state": 1, "null_district": 3, "null_year": 0, "repeated_rows": 1}
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        summary.explain("simple")
+    assert not [line for line in out.getvalue().splitlines() if "HashAggregate(keys=[" in line and "murder" in line.split("]")[0]]
